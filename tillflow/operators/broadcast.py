@@ -1,0 +1,20 @@
+"""Broadcast a side of a join only when its size is checked to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension lists are small fixed tables; anything above this joins by shuffle.
+DIMENSION_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """``F.broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large
+    input, which then takes the ordinary shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
