@@ -31,11 +31,12 @@ def items_nett(items: Column) -> Column:
 
     A line with a NULL price or quantity adds 0; NULL or empty arrays give 0.
     """
-    return F.aggregate(
-        F.coalesce(items, F.array().cast("array<struct<price:double,quantity:int>>")),
+    summed = F.aggregate(
+        items,
         F.lit(0.0),
         lambda acc, it: acc + F.coalesce(line_amount(it["price"], it["quantity"]), F.lit(0.0)),
     )
+    return F.coalesce(summed, F.lit(0.0))
 
 
 def price_lines(items: Column, vat_rate: float = 0.14) -> tuple[Column, Column, Column]:
