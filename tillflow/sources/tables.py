@@ -53,9 +53,18 @@ def spool_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a file stream, with the schema of its files."""
+    """A stored table read as a file stream, with the schema of its files.
+
+    A table stored as one file is streamed from its folder, filtered to that
+    file's name; a table stored as a folder is streamed from the folder.
+    """
+    import os
+
     schema = read_table(spark, tables_dir, name).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    return reader.load(path)
