@@ -15,7 +15,7 @@ from tillflow.functions.documents import json_document, wire_basket
 from tillflow.functions.epochs import event_time
 from tillflow.operators import rollups
 from tillflow.plans.sales import default_store_id
-from tillflow.schemas import BASKET, BASKET_COLUMNS
+from tillflow.schemas import BASKET_COLUMNS, BASKET_RECORD
 from tillflow.session import work_dir
 from tillflow.sinks.collections import write_collection
 from tillflow.sinks.topics import protobuf_records
@@ -284,7 +284,7 @@ def collection_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the documents inserted into the basket collection to the basket topic."""
     out = work_dir(spark, "collection-feed")
     write_collection(tables.baskets(spark, tables_dir).select(*BASKET_COLUMNS, "record_ts"), f"{out}/collection")
-    schema = BASKET.add("record_ts", "timestamp")
+    schema = BASKET_RECORD
     inserted = spark.readStream.schema(schema).json(f"{out}/collection")
     topic = batch_folder_sink(f"{out}/topic")
     run_available(inserted, f"{out}/checkpoint", lambda b, i: topic(protobuf_records(b, "basket"), i))

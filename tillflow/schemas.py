@@ -39,8 +39,8 @@ BASKET_FIELDS = [
     T.StructField("total", T.DoubleType()),
 ]
 BASKET_COLUMNS = [f.name for f in BASKET_FIELDS]
-BASKET = T.StructType(BASKET_FIELDS)
-BASKET_RECORD = T.StructType(BASKET_FIELDS + [T.StructField("record_ts", T.TimestampType())])
+BASKET = T.StructType(list(BASKET_FIELDS))
+BASKET_RECORD = T.StructType(list(BASKET_FIELDS) + [T.StructField("record_ts", T.TimestampType())])
 
 # The five fields a till writes for a payment, in wire order.
 PAYMENT_FIELDS = [
@@ -51,7 +51,7 @@ PAYMENT_FIELDS = [
     T.StructField("fin_transaction_id", T.StringType()),
 ]
 PAYMENT_COLUMNS = [f.name for f in PAYMENT_FIELDS]
-PAYMENT = T.StructType(PAYMENT_FIELDS)
+PAYMENT = T.StructType(list(PAYMENT_FIELDS))
 PAYMENT_RECORD = T.StructType(PAYMENT_FIELDS + [T.StructField("record_ts", T.TimestampType())])
 
 # Payment columns a completed sale carries after the basket's ten, in output order.
