@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillflow.sources.protobuf import spread_for_python
+
 # ---- Avro schemas from Spark schemas --------------------------------------
 
 
@@ -239,7 +241,7 @@ def encode_avro(
                 [batch.column("_key"), pa.array(values, pa.binary()), batch.column("_timestamp")], schema=arrow_out
             )
 
-    return src.mapInArrow(run, out)
+    return spread_for_python(src).mapInArrow(run, out)
 
 
 def decode_avro(records: DataFrame, writer_schema: T.StructType, columns: list[str] | None = None) -> DataFrame:
@@ -293,4 +295,4 @@ def decode_avro(records: DataFrame, writer_schema: T.StructType, columns: list[s
             arrays.append(pa.array([d is not None for d in decoded], pa.bool_()))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_out)
 
-    return records.select("value", "timestamp").mapInArrow(run, out)
+    return spread_for_python(records.select("value", "timestamp")).mapInArrow(run, out)
