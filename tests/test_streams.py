@@ -60,3 +60,30 @@ def test_replayed_changelog_batch_leaves_one_row_per_key(spark, tmp_path):
     write_changelog(changes.where("batch_id = 1"), target)
     got = sorted(tuple(r) for r in current_rows(spark.read.parquet(target), ["store_id", "terminal_point"]).collect())
     assert got == [("s", "1", 2), ("s", "2", 5)]
+
+
+def test_stage_restart_adds_only_new_pairs(spark, tmp_path):
+    from tillflow.schemas import BASKET_RECORD, PAYMENT_RECORD
+
+    t = dt.datetime(2026, 3, 2, 10)
+    b_dir, p_dir = str(tmp_path / "b"), str(tmp_path / "p")
+
+    def basket(inv):
+        return (inv, "", "1772445600000", {"id": "1", "name": "s"}, None, "1", [], 1.0, 0.14, 1.14, t)
+
+    def payment(inv):
+        return (inv, "", "1772445660000", 1.14, "fin", t + dt.timedelta(minutes=1))
+
+    spark.createDataFrame([basket("a"), basket("b")], BASKET_RECORD).write.mode("append").parquet(b_dir)
+    spark.createDataFrame([payment("a")], PAYMENT_RECORD).write.mode("append").parquet(p_dir)
+
+    def run():
+        b = spark.readStream.schema(BASKET_RECORD).parquet(b_dir)
+        p = spark.readStream.schema(PAYMENT_RECORD).parquet(p_dir)
+        pipeline.stage(pipeline.stream_join_within(b, p), str(tmp_path / "staged"), str(tmp_path / "ck"))
+        return sorted(r.invoice_number for r in spark.read.parquet(str(tmp_path / "staged")).collect())
+
+    assert run() == ["a"]
+    spark.createDataFrame([payment("b")], PAYMENT_RECORD).write.mode("append").parquet(p_dir)
+    assert run() == ["a", "b"]
+    assert run() == ["a", "b"]

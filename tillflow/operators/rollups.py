@@ -104,6 +104,16 @@ def product_sales(sales: DataFrame, size: str, utc_offset: str | None = None) ->
     )
 
 
+def category_sales(sales: DataFrame, size: str, utc_offset: str | None = None) -> DataFrame:
+    """As :func:`brand_sales`, per product category."""
+    lines = line_items(sales).where(F.col("sale_ts").isNotNull())
+    return (
+        lines.groupBy(tumble("sale_ts", size, utc_offset).alias("window"), "category")
+        .agg(*_line_measures())
+        .select("category", *window_bounds(), "line_count", "units", "nett_sales")
+    )
+
+
 def run_summary(baskets: DataFrame) -> DataFrame:
     """First and last sale time, elapsed seconds, records and records per second of a run."""
     ms = epoch_long("sale_timestamp_epoc")

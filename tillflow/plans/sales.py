@@ -104,6 +104,11 @@ def product_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.product_sales(completed_sales(spark, tables_dir), "1 day", STORE_UTC_OFFSET)
 
 
+def category_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sold lines per product category per local day: shelf planning across stores."""
+    return rollups.category_sales(completed_sales(spark, tables_dir), "1 day", STORE_UTC_OFFSET)
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Span, size and rate of the stored run of basket records."""
     return rollups.run_summary(tables.baskets(spark, tables_dir))
