@@ -59,3 +59,12 @@ def test_join_plans_stay_in_the_jvm(spark):
     for df in (joins.join_within(b, p), joins.join_paid_after(b, p), joins.join_paid_within(b, p)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Cartesian" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rollup_plans_stay_in_the_jvm(spark, small_dir):
+    from tillflow.plans import sales
+
+    for job in (sales.terminal_totals_hourly, sales.store_counts_5min, sales.brand_sales_daily, sales.product_sales_hourly):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "Cartesian" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert "HashAggregate" in plan
