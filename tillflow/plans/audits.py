@@ -9,12 +9,15 @@ from tillflow.functions.epochs import event_time
 from tillflow.operators import quality, sketches
 from tillflow.operators.rollups import tumble
 from tillflow.operators.scans import max_before
+from tillflow.session import work_dir
 from tillflow.sources import tables
 
 
 def dedupe_replayed_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One basket per invoice, the first received, with the number of copies."""
-    return quality.dedupe_replayed(tables.baskets(spark, tables_dir))
+    """One basket per invoice, the first received, with the number of copies; written as a table."""
+    out = f"{work_dir(spark, 'deduplicated-baskets')}/baskets"
+    quality.dedupe_replayed(tables.baskets(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def unpaid_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import joins, rollups
+from tillflow.session import work_dir
+from tillflow.sinks.collections import read_collection, write_collection
 from tillflow.sources import tables
 
 # Local time of the stores, for daily windows and local text.
@@ -30,9 +32,15 @@ def completed_sales_paid_after(spark: SparkSession, tables_dir: str) -> DataFram
     return joins.join_paid_after(tables.baskets(spark, tables_dir), tables.payments(spark, tables_dir))
 
 
-def merge_stored_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales from the stored basket and payment collections, with no time condition."""
-    return joins.merge_collections(tables.baskets(spark, tables_dir), tables.payments(spark, tables_dir))
+def merge_stored_collections(spark: SparkSession, tables_dir: str, fmt: str = "json") -> DataFrame:
+    """Sales from the stored basket and payment collections, with no time condition.
+
+    The completed sales are inserted into their own collection and read back.
+    """
+    merged = joins.merge_collections(tables.baskets(spark, tables_dir), tables.payments(spark, tables_dir))
+    target = f"{work_dir(spark, 'completed-sales-collection')}/salescompleted"
+    write_collection(merged, target, fmt=fmt)
+    return read_collection(spark, target, merged.schema, fmt=fmt)
 
 
 def terminal_totals_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,12 +108,15 @@ def _append_rollup(
     return read_batches(spark, result, rolled.schema)
 
 
-def _upsert_rollup(spark: SparkSession, tables_dir: str, rule: str, ts: str, delay: str, build, keys: list[str], name: str) -> DataFrame:
+def _upsert_rollup(
+    spark: SparkSession, tables_dir: str, rule: str, ts: str, delay: str, build, keys: list[str], name: str, extra=None
+) -> DataFrame:
     path, schema = staged_sales(spark, tables_dir, rule)
     out = work_dir(spark, name)
     source = spark.readStream.schema(schema).parquet(path)
     rolled = build(pipeline.watermarked(source, ts, delay))
-    return pipeline.run_upsert_rollup(rolled, out, keys).select(*rolled.columns)
+    extra_sinks = extra(out) if extra else None
+    return pipeline.run_upsert_rollup(rolled, out, keys, extra_sinks).select(*rolled.columns)
 
 
 def _store_count_sinks(out: str) -> dict:
@@ -242,37 +245,60 @@ def echo_documents(spark: SparkSession, tables_dir: str, rows_per_batch: int = 2
     return tables.baskets(spark, tables_dir).select("invoice_number", json_document(wire_basket()).alias("document"))
 
 
+def _collection_sink(path: str):
+    """A ``foreachBatch`` writer inserting each batch into a JSON collection, once per batch id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id, fmt="json")
+
+    return write
+
+
 def route_topics_to_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy decoded topics and roll-ups into their own collections, one checkpoint per route.
+    """Copy decoded topics and roll-ups into their own collections, one streaming query and
+    checkpoint per route; returns (collection, documents) for every route.
 
-    Returns (route, collection, documents) for every route.
+    Documents are inserted, not upserted: an upsert roll-up's collection holds
+    each change it emitted.
     """
     out = work_dir(spark, "routes")
 
     def wire() -> DataFrame:
         return tables.stream_table(spark, tables_dir, "wire_records")
 
-    routes = {
-        "pb_salesbaskets": lambda: decode_topic(wire().where(F.col("topic") == "till_baskets"), "basket").where("reason IS NULL"),
-        "pb_salespayments": lambda: decode_topic(wire().where(F.col("topic") == "till_payments"), "payment").where("reason IS NULL"),
+    topics = {
+        "pb_salesbaskets": ("till_baskets", "basket"),
+        "pb_salespayments": ("till_payments", "payment"),
     }
-    for name, build in routes.items():
-        sink = batch_folder_sink(f"{out}/{name}", fmt="json")
-        stream = build().drop("reason", "topic")
-        run_available(stream, f"{out}/{name}-checkpoint", sink)
+    for name, (topic, kind) in topics.items():
+        decoded = decode_topic(wire().where(F.col("topic") == topic), kind).where("reason IS NULL").drop("reason", "topic")
+        run_available(decoded, f"{out}/{name}-checkpoint", _collection_sink(f"{out}/{name}"))
     staged_path, staged_schema = staged_sales(spark, tables_dir, "within_7_days")
-    sale_sink = batch_folder_sink(f"{out}/pb_salescompleted", fmt="json")
-    run_available(spark.readStream.schema(staged_schema).parquet(staged_path), f"{out}/pb_salescompleted-checkpoint", sale_sink)
-    rolled = {
-        "avro_sales_by_store_by_5min": store_counts_5min(spark, tables_dir),
-        "avro_sales_by_store_by_hour": store_counts_hourly(spark, tables_dir),
-        "avro_sales_by_store_by_terminal_5min_x": terminal_totals_5min(spark, tables_dir),
-        "avro_sales_by_store_by_terminal_hour_x": terminal_totals_hourly(spark, tables_dir),
-    }
-    for name, df in rolled.items():
-        df.write.mode("overwrite").json(f"{out}/{name}")
+    run_available(
+        spark.readStream.schema(staged_schema).parquet(staged_path),
+        f"{out}/pb_salescompleted-checkpoint",
+        _collection_sink(f"{out}/pb_salescompleted"),
+    )
+
+    def routed(name: str):
+        return lambda _out: {"collection": _collection_sink(f"{out}/{name}")}
+
+    _append_rollup(spark, tables_dir, "within_7_days", "record_ts", RECORD_TIME_DELAY,
+                   lambda s: rollups.store_counts(s, "5 minutes"), "route-store-5min", routed("avro_sales_by_store_by_5min"))
+    _append_rollup(spark, tables_dir, "within_7_days", "record_ts", RECORD_TIME_DELAY,
+                   lambda s: rollups.store_counts(s, "1 hour"), "route-store-hour", routed("avro_sales_by_store_by_hour"))
+    _upsert_rollup(spark, tables_dir, "within_7_days", "sale_ts", SALE_TIME_DELAY,
+                   lambda s: rollups.terminal_totals(s, "5 minutes"), TERMINAL_KEYS, "route-terminal-5min",
+                   routed("avro_sales_by_store_by_terminal_5min_x"))
+    _upsert_rollup(spark, tables_dir, "within_7_days", "sale_ts", SALE_TIME_DELAY,
+                   lambda s: rollups.terminal_totals(s, "1 hour"), TERMINAL_KEYS, "route-terminal-hour",
+                   routed("avro_sales_by_store_by_terminal_hour_x"))
+    names = list(topics) + [
+        "pb_salescompleted", "avro_sales_by_store_by_5min", "avro_sales_by_store_by_hour",
+        "avro_sales_by_store_by_terminal_5min_x", "avro_sales_by_store_by_terminal_hour_x",
+    ]
     counts = None
-    for name in list(routes) + ["pb_salescompleted"] + list(rolled):
+    for name in names:
         part = spark.read.json(f"{out}/{name}").agg(F.count(F.lit(1)).alias("documents")).select(
             F.lit(name).alias("collection"), "documents"
         )

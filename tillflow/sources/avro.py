@@ -10,17 +10,22 @@ and arrays.
 
 from __future__ import annotations
 
+import sys
 import json
 import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.sources.protobuf import spread_for_python
 
+# Tasks carry this module's code, so Python workers need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---- Avro schemas from Spark schemas --------------------------------------
 
 

@@ -128,12 +128,16 @@ def run_append_rollup(rollup: DataFrame, out: str, extra_sinks: dict | None = No
     return f"{out}/result"
 
 
-def run_upsert_rollup(rollup: DataFrame, out: str, keys: list[str]) -> DataFrame:
+def run_upsert_rollup(rollup: DataFrame, out: str, keys: list[str], extra_sinks: dict | None = None) -> DataFrame:
     """Emit changed rows per batch into an upsert table; returns its current rows."""
     table = f"{out}/table"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_batch(batch, table, batch_id)
+        for write in (extra_sinks or {}).values():
+            write(batch, batch_id)
+        batch.unpersist()
 
     run_available(rollup, f"{out}/checkpoint", sink, output_mode="update")
     spark = rollup.sparkSession
