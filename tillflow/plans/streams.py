@@ -30,6 +30,8 @@ from tillflow.streaming.runner import batch_folder_sink, read_batches, run_avail
 RECORD_TIME_DELAY = "10 minutes"
 SALE_TIME_DELAY = "2 days"
 JOIN_DELAY = "1 hour"
+# The paid-within-the-hour join keeps each side only for the hour it can match in.
+PAID_WITHIN_DELAY = "0 seconds"
 
 COMPLETED_SALE_SCHEMA_ID = 44
 STORE_COUNT_SCHEMA_ID = 45
@@ -52,7 +54,7 @@ def staged_sales(spark: SparkSession, tables_dir: str, rule: str = "within_7_day
     elif rule == "paid_after":
         joined = pipeline.stream_join_paid_after(baskets, payments)
     elif rule == "paid_within_hour":
-        joined = pipeline.stream_join_paid_within(baskets, payments, "1 hour", SALE_TIME_DELAY)
+        joined = pipeline.stream_join_paid_within(baskets, payments, "1 hour", PAID_WITHIN_DELAY)
     else:
         raise ValueError(f"unknown join rule {rule}")
     joined = joined.withColumn("sale_ts", event_time("sale_timestamp_epoc"))
