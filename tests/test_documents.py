@@ -90,3 +90,23 @@ def test_reconciliation_statuses(spark):
         "unpaid": (5.0, 0, 0.0, "unpaid"), "orphan": (None, 1, 1.0, "orphan"), "split": (3.3, 2, 3.3, "paid"),
     }
     assert not math.isnan(got["split"][2])
+
+
+def test_dedupe_keeps_an_earliest_row_per_invoice(spark, odd_dir):
+    from tillflow.plans import audits
+
+    def key(r):
+        return (r.sale_datetime_ltz, r.sale_timestamp_epoc, repr(r.store), repr(r.clerk), r.terminal_point,
+                repr(r.basket_items), r.nett, r.vat, r.total, r.record_ts)
+
+    rows = {}
+    for r in tables.baskets(spark, odd_dir).collect():
+        if r.invoice_number is not None:
+            rows.setdefault(r.invoice_number, []).append(r)
+    got = audits.dedupe_replayed_baskets(spark, odd_dir).collect()
+    assert len(got) == len(rows)
+    for g in got:
+        group = rows[g.invoice_number]
+        earliest = min(r.record_ts for r in group)
+        assert g.copies == len(group)
+        assert key(g) in {key(r) for r in group if r.record_ts == earliest}
