@@ -68,3 +68,15 @@ def test_rollup_plans_stay_in_the_jvm(spark, small_dir):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "Cartesian" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "HashAggregate" in plan
+
+
+def test_flagship_reads_only_the_columns_it_needs(spark, small_dir):
+    from tillflow.plans import sales
+
+    plan = sales.terminal_totals_hourly(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    schemas = [s.split("struct<", 1)[1] for s in plan.split("ReadSchema: ")[1:]]
+    payments = next(s for s in schemas if "basket_items" not in s and "store" not in s)
+    baskets = next(s for s in schemas if "store" in s)
+    assert payments.startswith("invoice_number:string,record_ts:timestamp>")
+    assert "basket_items" not in baskets and "clerk" not in baskets and "sale_datetime_ltz" not in baskets
+    assert "PushedFilters: [IsNotNull(invoice_number), IsNotNull(record_ts)]" in plan
