@@ -16,7 +16,7 @@ from tillflow.sources import tables
 def dedupe_replayed_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One basket per invoice, the first received, with the number of copies; written as a table."""
     out = f"{work_dir(spark, 'deduplicated-baskets')}/baskets"
-    quality.dedupe_replayed(tables.baskets(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    quality.dedupe_replayed(tables.baskets(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 

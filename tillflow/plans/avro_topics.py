@@ -11,7 +11,7 @@ from tillflow.operators.projections import baskets_with_epoch, payments_with_epo
 from tillflow.session import work_dir
 from tillflow.sources import tables
 from tillflow.sources.avro import avro_schema, decode_avro, encode_avro
-from tillflow.streaming.runner import read_batches, run_available, write_batch
+from tillflow.streaming.runner import read_batches, run_available, write_batch, write_once
 
 # Schema ids under which this library registers its Avro writer schemas.
 PAYMENT_AVRO_SCHEMA_ID = 41
@@ -23,9 +23,9 @@ PAYMENT_TOPIC_COLUMNS = ["invoice_number", "pay_datetime_ltz", "pay_timestamp_ep
 
 def register_schema(spark: SparkSession, registry_dir: str, schema_id: int, schema_json: str) -> None:
     """Store a writer schema under its id, as one small JSON file per id."""
-    spark.createDataFrame([(int(schema_id), schema_json)], "id int, schema string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{registry_dir}/id={int(schema_id)}")
+    folder = f"{registry_dir}/id={int(schema_id)}"
+    schema_row = spark.createDataFrame([(int(schema_id), schema_json)], "id int, schema string").coalesce(1)
+    write_once(schema_row, folder, lambda d, f: d.write.mode("append").json(f))
 
 
 def write_avro_topic(spark: SparkSession, tables_dir: str, schema_id: int = PAYMENT_AVRO_SCHEMA_ID) -> DataFrame:

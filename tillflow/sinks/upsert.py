@@ -1,10 +1,10 @@
-"""Upsert tables kept as a changelog of batches.
+"""Upsert tables kept as an append-only changelog of batches.
 
-Each batch is written to its own folder named after its batch number,
-replacing an earlier attempt of the same batch, so a replayed batch changes
-nothing. The current table is, per key, the row of the greatest batch
-number: ``max_by`` aggregates partially before its shuffle, so a key that
-changes in every batch costs one partial row per task.
+Each batch is stored under its batch number. The current table is, per key,
+the row of the greatest batch number, so delivering a batch again adds rows
+equal to those it already holds and leaves the current table as it was.
+``max_by`` aggregates partially before its shuffle, so a key that changes in
+every batch costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -16,22 +16,13 @@ from tillflow.streaming.runner import BATCH_COLUMN, write_batch
 
 
 def write_changes(changes: DataFrame, target: str, batch_id: int) -> None:
-    """Store one batch of changed rows, replacing a previous attempt of that batch."""
+    """Store one batch of changed rows once; a replay of a committed batch is skipped."""
     write_batch(changes, target, batch_id)
 
 
 def write_changelog(changes: DataFrame, target: str, batch_col: str = BATCH_COLUMN) -> None:
-    """Store many batches at once, one folder per batch number.
-
-    Only the folders of batches present in ``changes`` are replaced, so
-    delivering a batch again leaves the table as it was.
-    """
-    (
-        changes.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .parquet(target)
-    )
+    """Append many batches at once, one folder per batch number."""
+    changes.write.mode("append").partitionBy(batch_col).parquet(target)
 
 
 def current_rows(changelog: DataFrame, keys: list[str], order_col: str = BATCH_COLUMN) -> DataFrame:

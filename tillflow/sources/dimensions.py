@@ -78,5 +78,6 @@ def split_dimensions(dims: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_dimension_tables(dims: DataFrame, out_dir: str) -> None:
+    """Write the three tables as ``<name>.parquet`` under ``out_dir``; none may exist yet."""
     for name, table in split_dimensions(dims).items():
-        table.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+        table.write.parquet(f"{out_dir.rstrip('/')}/{name}.parquet")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tillflow.functions.epochs import event_time
 from tillflow.operators import joins
 from tillflow.sinks.upsert import read_current
-from tillflow.streaming.runner import batch_folder_sink, read_batches, run_available, write_batch
+from tillflow.streaming.runner import batch_folder_sink, read_batches, run_available, write_batch, write_once
 
 # Event time of the end-of-input marker: later than any real event.
 END_OF_INPUT = dt.datetime(9999, 1, 1)
@@ -102,7 +102,7 @@ def staged_with_marker(
     """
     marker = spark.createDataFrame([tuple(None for _ in schema.fields)], schema)
     marker = marker.select(*[(F.lit(END_OF_INPUT).cast("timestamp") if f.name in ts_cols else F.col(f.name)).alias(f.name) for f in schema.fields])
-    marker.write.mode("overwrite").parquet(marker_dir)
+    write_once(marker, marker_dir, lambda d, folder: d.write.mode("append").parquet(folder))
     staged = spark.readStream.schema(schema).parquet(path)
     if prefilter is not None:
         staged = prefilter(staged)

@@ -1,9 +1,10 @@
 """Running streams to the end of their input, with sinks that survive replays.
 
-Each micro-batch is written to a folder named after its batch id, replacing
-whatever a failed attempt left there, so a batch replayed after a restart
-changes nothing. Checkpoints and outputs live under the shared checkpoint
-folder of the session.
+Each micro-batch is written to a folder named after its batch id, once: a
+batch whose folder holds a committed write (its ``_SUCCESS`` marker) is not
+written again, so a batch replayed after a restart changes nothing, and
+nothing is ever deleted. Checkpoints and outputs live under the shared
+checkpoint folder of the session.
 """
 
 from __future__ import annotations
@@ -16,9 +17,25 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_COLUMN = "batch_id"
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into ``folder`` completed (it left a ``_SUCCESS`` marker)."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, folder: str, write: Callable[[DataFrame, str], None]) -> None:
+    """Run ``write(df, folder)`` unless an earlier attempt already committed ``folder``.
+
+    ``write`` appends; a failed attempt leaves no committed files, only its
+    temporary folder, which readers skip.
+    """
+    if not committed(df.sparkSession, folder):
+        write(df, folder)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch to ``path/batch_id=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH_COLUMN}={batch_id}")
+    """Write one micro-batch to ``path/batch_id=<id>`` once."""
+    write_once(df, f"{path}/{BATCH_COLUMN}={batch_id}", lambda d, folder: d.write.mode("append").format(fmt).save(folder))
 
 
 def batch_folder_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
