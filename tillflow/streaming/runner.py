@@ -61,6 +61,22 @@ def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
 
 
+def observed_metrics(spark: SparkSession, query: StreamingQuery, name: str) -> DataFrame:
+    """Per micro-batch values of an ``observe(name, ...)`` on the query's stream.
+
+    One small row per batch, taken from the query's progress reports.
+    """
+    rows = []
+    for progress in query.recentProgress:
+        metrics = (progress.get("observedMetrics") or {}).get(name)
+        if metrics:
+            values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
+            rows.append({"batch_id": progress["batchId"], **values})
+    if not rows:
+        return spark.createDataFrame([], "batch_id long")
+    return spark.createDataFrame(rows)
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,
