@@ -87,3 +87,30 @@ def test_stage_restart_adds_only_new_pairs(spark, tmp_path):
     spark.createDataFrame([payment("b")], PAYMENT_RECORD).write.mode("append").parquet(p_dir)
     assert run() == ["a", "b"]
     assert run() == ["a", "b"]
+
+
+def test_topic_ingest_restart_keeps_each_record_once(spark, tmp_path):
+    from tillflow.schemas import BASKET_RECORD, TOPIC_RECORD
+    from tillflow.sinks.topics import protobuf_records
+    from tillflow.sources.topics import decode_topic
+    from tillflow.streaming.runner import batch_folder_sink, run_available
+
+    src = str(tmp_path / "records")
+
+    def post(offsets):
+        rows = [(f"inv-{o}", "", "1772445600000", {"id": "1", "name": "S"}, None, "1", [], 1.0, 0.14, 1.14, T0) for o in offsets]
+        enc = protobuf_records(spark.createDataFrame(rows, BASKET_RECORD), "basket").collect()
+        recs = [("till_baskets", 0, o, T0, r.key, r.value) for o, r in zip(offsets, enc)] + [("till_baskets", 1, offsets[0], T0, None, None)]
+        spark.createDataFrame(recs, TOPIC_RECORD).coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        stream = spark.readStream.schema(TOPIC_RECORD).parquet(src)
+        good = decode_topic(stream, "basket").where("reason IS NULL")
+        run_available(good, str(tmp_path / "ck"), batch_folder_sink(str(tmp_path / "out")))
+        return sorted(r.topic_offset for r in read_batches(spark, str(tmp_path / "out")).collect())
+
+    post([0, 1])
+    assert run() == [0, 1]
+    post([2])
+    assert run() == [0, 1, 2]
+    assert run() == [0, 1, 2]
