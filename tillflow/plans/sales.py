@@ -32,7 +32,7 @@ def completed_sales_paid_after(spark: SparkSession, tables_dir: str) -> DataFram
     return joins.join_paid_after(tables.baskets(spark, tables_dir), tables.payments(spark, tables_dir))
 
 
-def merge_stored_collections(spark: SparkSession, tables_dir: str, fmt: str = "json") -> DataFrame:
+def merge_stored_collections(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Sales from the stored basket and payment collections, with no time condition.
 
     The completed sales are inserted into their own collection and read back.
