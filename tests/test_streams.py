@@ -114,3 +114,13 @@ def test_topic_ingest_restart_keeps_each_record_once(spark, tmp_path):
     post([2])
     assert run() == [0, 1, 2]
     assert run() == [0, 1, 2]
+
+
+def test_keyed_records_key_on_the_key_columns(spark):
+    import json
+
+    from tillflow.sinks.upsert import keyed_records
+
+    rows = spark.createDataFrame([("s", None, 3)], "store_id string, terminal_point string, n int")
+    r = keyed_records(rows, ["store_id", "terminal_point"]).first()
+    assert json.loads(r.key) == {"store_id": "s"} and json.loads(r.value) == {"store_id": "s", "n": 3}

@@ -19,6 +19,7 @@ from tillflow.schemas import BASKET_COLUMNS, BASKET_RECORD
 from tillflow.session import work_dir
 from tillflow.sinks.collections import write_collection
 from tillflow.sinks.topics import protobuf_records
+from tillflow.sinks.upsert import keyed_records
 from tillflow.sources import tables
 from tillflow.sources.avro import encode_avro
 from tillflow.sources.topics import decode_topic
@@ -134,11 +135,20 @@ def _store_count_sinks(out: str) -> dict:
 TERMINAL_KEYS = ["store_id", "terminal_point", "window_start", "window_end"]
 
 
+def _upsert_topic_sink(out: str) -> dict:
+    """Changed roll-up rows as keyed records for a compacted topic, one folder per batch."""
+
+    def topic(batch: DataFrame, batch_id: int) -> None:
+        write_batch(keyed_records(batch, TERMINAL_KEYS, "window_end"), f"{out}/upsert_topic", batch_id)
+
+    return {"topic": topic}
+
+
 def terminal_totals_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert table of 5-minute terminal totals over the staged sales, by sale time."""
     return _upsert_rollup(
         spark, tables_dir, "within_7_days", "sale_ts", SALE_TIME_DELAY,
-        lambda s: rollups.terminal_totals(s, "5 minutes"), TERMINAL_KEYS, "terminal-totals-5min",
+        lambda s: rollups.terminal_totals(s, "5 minutes"), TERMINAL_KEYS, "terminal-totals-5min", _upsert_topic_sink,
     )
 
 
@@ -146,7 +156,7 @@ def terminal_totals_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert table of hourly terminal totals over the staged sales, by sale time."""
     return _upsert_rollup(
         spark, tables_dir, "within_7_days", "sale_ts", SALE_TIME_DELAY,
-        lambda s: rollups.terminal_totals(s, "1 hour"), TERMINAL_KEYS, "terminal-totals-hourly",
+        lambda s: rollups.terminal_totals(s, "1 hour"), TERMINAL_KEYS, "terminal-totals-hourly", _upsert_topic_sink,
     )
 
 

@@ -32,6 +32,17 @@ def current_rows(changelog: DataFrame, keys: list[str], order_col: str = BATCH_C
     return changelog.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
+def keyed_records(rows: DataFrame, keys: list[str], timestamp: str | None = None) -> DataFrame:
+    """(key, value, timestamp) records for a compacted topic: the key is the JSON of the key
+    columns, the value the JSON of the whole row, so the topic keeps one current row per key."""
+    ts = F.col(timestamp) if timestamp else F.current_timestamp()
+    return rows.select(
+        F.encode(F.to_json(F.struct(*keys)), "UTF-8").alias("key"),
+        F.encode(F.to_json(F.struct(*rows.columns)), "UTF-8").alias("value"),
+        ts.alias("timestamp"),
+    )
+
+
 def read_current(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
     """The current upsert table stored under ``target``."""
     return current_rows(spark.read.parquet(target), keys)
