@@ -24,7 +24,7 @@ from tillflow.sources import tables
 from tillflow.sources.avro import encode_avro
 from tillflow.sources.topics import decode_topic
 from tillflow.streaming import pipeline
-from tillflow.streaming.runner import batch_folder_sink, read_batches, run_available, write_batch
+from tillflow.streaming.runner import batch_folder_sink, dropped_by_watermark, read_batches, run_available, write_batch
 
 # Watermark delays. Staged sales arrive in the order of their later record, so
 # record time is nearly ordered; sale time lags by up to the slowest payment.
@@ -235,8 +235,9 @@ def sale_event_watermark(spark: SparkSession, tables_dir: str, window: str = "5
         .agg(F.count(F.lit(1)).alias("baskets"))
         .select("store_id", *rollups.window_bounds(), "baskets")
     )
-    result = pipeline.run_append_rollup(counts, out)
-    return read_batches(spark, result, counts.schema)
+    query = run_available(counts, f"{out}/checkpoint", batch_folder_sink(f"{out}/result"))
+    dropped_by_watermark(spark, query).write.json(f"{out}/dropped")
+    return read_batches(spark, f"{out}/result", counts.schema)
 
 
 def echo_documents(spark: SparkSession, tables_dir: str, rows_per_batch: int = 20) -> DataFrame:

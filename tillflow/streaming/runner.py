@@ -77,6 +77,16 @@ def observed_metrics(spark: SparkSession, query: StreamingQuery, name: str) -> D
     return spark.createDataFrame(rows)
 
 
+def dropped_by_watermark(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """Rows each micro-batch's stateful operators dropped as late: (batch_id, rows_dropped)."""
+    rows = [
+        (int(p["batchId"]), int(sum(op["numRowsDroppedByWatermark"] for op in p["stateOperators"])))
+        for p in query.recentProgress
+        if p["stateOperators"]
+    ]
+    return spark.createDataFrame(rows, "batch_id long, rows_dropped long")
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,
