@@ -43,6 +43,7 @@ def test_protobuf_round_trip(spark):
 
 
 def test_frame_reasons(spark):
+    # Deliberately corrupted record values, made up for the test.
     good = protobuf_records(spark.createDataFrame(BASKETS[:1], BASKET_RECORD), "basket").first().value
     payment_frame = frame_prefix("payment") + good[len(frame_prefix("basket")):]
     values = [None, b"\x00\x00", b"\x01" + good[1:], payment_frame, good[:-3], good]
