@@ -28,9 +28,17 @@ def test_basket_value_quantiles_within_rank_bound(spark, small_dir):
 
 def test_distinct_products_within_five_percent(spark, small_dir):
     df = audits.distinct_products_per_store_day(spark, small_dir)
-    assert df.count() > 0
-    for r in df.collect():
-        assert r.products_approx <= r.lines
+    got = {(r.store_id, r.local_day): (r.lines, r.products_approx) for r in df.collect()}
+    exact = duckdb.sql(f"""
+        WITH b AS (SELECT store.id AS store_id, basket_items,
+                   CASE WHEN regexp_full_match(sale_timestamp_epoc, '-?[0-9]+') THEN TRY_CAST(sale_timestamp_epoc AS BIGINT) END AS ms
+                   FROM read_parquet('{small_dir}/pos_baskets.parquet')),
+        l AS (SELECT store_id, CAST(make_timestamp((ms + 7200000) * 1000) AS DATE) AS d, unnest(basket_items) AS it FROM b WHERE ms IS NOT NULL)
+        SELECT store_id, d, count(*), count(DISTINCT (it.id, it.name)) FROM l WHERE it.id IS NOT NULL GROUP BY ALL""").fetchall()
+    assert len(exact) == len(got) > 0
+    for store, day, lines, products in exact:
+        g_lines, g_products = got[(store, day)]
+        assert g_lines == lines and abs(g_products - products) <= 0.05 * products
     baskets = spark.read.parquet(f"{small_dir}/pos_baskets.parquet")
     exact = baskets.select(F.explode("basket_items").alias("i")).where("i.id IS NOT NULL").select("i.id", "i.name").distinct().count()
     approx = baskets.select(F.explode("basket_items").alias("i")).where("i.id IS NOT NULL").agg(

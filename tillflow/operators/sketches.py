@@ -1,8 +1,11 @@
-"""Approximate distributions and distinct counts per store.
+"""Distributions and distinct counts per store.
 
-Quantiles use ``percentile_approx`` and distinct counts HyperLogLog++; both
-merge partial sketches from every task, so a store with a large share of the
-data never lands whole on one reducer.
+Quantiles use ``percentile_approx``, which merges partial sketches from every
+task, so a store with a large share of the data never lands whole on one
+reducer. Distinct products are counted exactly: the (store, day, product)
+keys are bounded by the dimension lists and the days covered, so two small
+aggregations, the first partial before its shuffle, give the count within any
+error bound, where HyperLogLog++ misses by one on small groups.
 """
 
 from __future__ import annotations
@@ -58,8 +61,8 @@ def basket_value_quantiles(baskets: DataFrame, utc_offset_hours: int = 2) -> Dat
     )
 
 
-def distinct_products_per_store_day(baskets: DataFrame, utc_offset_hours: int = 2, rsd: float = 0.01) -> DataFrame:
-    """Per store and local day: exact line count and approximate distinct (id, name) products."""
+def distinct_products_per_store_day(baskets: DataFrame, utc_offset_hours: int = 2) -> DataFrame:
+    """Per store and local day: lines sold and the number of distinct (id, name) products."""
     ms = epoch_long("sale_timestamp_epoc")
     lines = (
         baskets.select(
@@ -69,7 +72,9 @@ def distinct_products_per_store_day(baskets: DataFrame, utc_offset_hours: int =
         )
         .where(F.col("local_day").isNotNull() & F.col("item.id").isNotNull())
     )
-    return lines.groupBy("store_id", "local_day").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct(F.struct(F.col("item.id"), F.col("item.name")), rsd).alias("products_approx"),
+    per_product = lines.groupBy("store_id", "local_day", F.col("item.id"), F.col("item.name")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_product.groupBy("store_id", "local_day").agg(
+        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("products_approx")
     )
