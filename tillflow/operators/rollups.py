@@ -114,6 +114,28 @@ def category_sales(sales: DataFrame, size: str, utc_offset: str | None = None) -
     )
 
 
+def store_hour_profile(sales: DataFrame, utc_offset: str = "+02:00") -> DataFrame:
+    """Completed sales per store by local weekday (1 = Monday) and local hour of sale time:
+    count, exact total and average basket total."""
+    sales = with_sale_time(sales).where(F.col("sale_ts").isNotNull())
+    local = F.col("sale_ts") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(offset_minutes(utc_offset)))
+    shifted = F.to_utc_timestamp(local, F.current_timezone())
+    total = F.sum(F.col("total").cast(CENTS))
+    return (
+        sales.groupBy(
+            F.col("store.id").alias("store_id"),
+            (F.weekday(shifted) + 1).alias("local_weekday"),
+            F.hour(shifted).alias("local_hour"),
+        )
+        .agg(F.count(F.lit(1)).alias("sales"), total.alias("_total"))
+        .select(
+            "store_id", "local_weekday", "local_hour", "sales",
+            F.col("_total").cast("double").alias("total"),
+            (F.col("_total") / F.col("sales")).cast("decimal(18,2)").cast("double").alias("average_basket"),
+        )
+    )
+
+
 def run_summary(baskets: DataFrame) -> DataFrame:
     """First and last sale time, elapsed seconds, records and records per second of a run."""
     ms = epoch_long("sale_timestamp_epoc")

@@ -117,6 +117,11 @@ def category_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.category_sales(completed_sales(spark, tables_dir), "1 day", STORE_UTC_OFFSET)
 
 
+def store_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed sales per store by local weekday and hour, for staffing terminals."""
+    return rollups.store_hour_profile(completed_sales(spark, tables_dir), STORE_UTC_OFFSET)
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Span, size and rate of the stored run of basket records."""
     return rollups.run_summary(tables.baskets(spark, tables_dir))
