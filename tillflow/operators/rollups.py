@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.epochs import epoch_long, event_time, millis_to_timestamp, offset_minutes
 from tillflow.functions.money import CENTS, exact_sum
+from tillflow.operators.broadcast import bounded_broadcast
 from tillflow.operators.projections import line_items
 
 
@@ -136,6 +137,21 @@ def store_hour_profile(sales: DataFrame, utc_offset: str = "+02:00") -> DataFram
     )
 
 
+def clerk_sales(sales: DataFrame, clerks: DataFrame, size: str = "1 day", utc_offset: str | None = "+02:00") -> DataFrame:
+    """Completed sales and exact totals per clerk id and window of sale time; ``listed`` says
+    whether the id is in the clerk list (NULL for sales without a clerk)."""
+    sales = with_sale_time(sales).where(F.col("sale_ts").isNotNull())
+    rolled = (
+        sales.groupBy(tumble("sale_ts", size, utc_offset).alias("window"), F.col("clerk.id").alias("clerk_id"))
+        .agg(F.count(F.lit(1)).alias("sales"), exact_sum(F.col("total")).alias("total"))
+    )
+    known = bounded_broadcast(clerks.select(F.col("id").alias("clerk_id")).distinct().withColumn("_listed", F.lit(True)))
+    return rolled.join(known, "clerk_id", "left").select(
+        "clerk_id", *window_bounds(), "sales", "total",
+        F.when(F.col("clerk_id").isNotNull(), F.coalesce(F.col("_listed"), F.lit(False))).alias("listed"),
+    )
+
+
 def run_summary(baskets: DataFrame) -> DataFrame:
     """First and last sale time, elapsed seconds, records and records per second of a run."""
     ms = epoch_long("sale_timestamp_epoc")

@@ -122,6 +122,11 @@ def store_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.store_hour_profile(completed_sales(spark, tables_dir), STORE_UTC_OFFSET)
 
 
+def clerk_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed sales per clerk per local day, with clerks missing from the clerk list marked."""
+    return rollups.clerk_sales(completed_sales(spark, tables_dir), tables.clerks(spark, tables_dir), "1 day", STORE_UTC_OFFSET)
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Span, size and rate of the stored run of basket records."""
     return rollups.run_summary(tables.baskets(spark, tables_dir))
