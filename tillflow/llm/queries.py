@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import byte_bpe, lengths, line_dedup, packing, token_files
+from tillflow.llm import byte_bpe, lengths, line_dedup, near_duplicates, packing, token_files, toxicity
 from tillflow.sources.tables import read_table
 
 
@@ -65,3 +65,25 @@ def lines_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_dedup.drop_repeated_lines(docs, index).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose two-word shingles agree to 80 % or more."""
+    groups = near_duplicates.near_duplicates(spark, _documents(spark, tables_dir), words=2, percent=80)
+    return groups.select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every text, learnt from three of four labelled documents and tested on the fourth."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    known = toxicity.labelled_documents(docs.where(~held_out), read_table(spark, tables_dir, "labels"))
+    return toxicity.score_toxicity(spark, docs, known).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        "evidence",
+    )
