@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import byte_bpe, lengths, line_dedup, near_duplicates, packing, token_files, toxicity
+from tillflow.llm import (
+    byte_bpe,
+    exact_top_k,
+    lengths,
+    line_dedup,
+    multi_index,
+    near_duplicates,
+    packing,
+    token_files,
+    toxicity,
+)
+from tillflow.llm import personal_data as personal_data_spans
 from tillflow.sources.tables import read_table
 
 
@@ -87,3 +98,27 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
         "evidence",
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of e-mail and IP addresses, card and phone numbers in every text."""
+    found = personal_data_spans.find_personal_data(_documents(spark, tables_dir))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(joined("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, personal_data_spans.KINDS), digest, joined("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the 20 nearest vectors of every twentieth vector id."""
+    return multi_index.nearest_neighbours(spark, read_table(spark, tables_dir, "embeddings"), every=20, k=20)
+
+
+def exact_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 largest whole-number inner products of every fiftieth vector id."""
+    return exact_top_k.exact_top_k(spark, read_table(spark, tables_dir, "embeddings"), every=50, k=5)

@@ -226,3 +226,11 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, text and toxic of the labelled rows; of several labels for one id the largest counts."""
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     return docs.select("doc_id", "text").join(known, "doc_id")
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, labelled: DataFrame, least: float = 0.3) -> DataFrame:
+    """``docs`` without the texts that score ``least`` or more; all other rows stay as they are."""
+    key = F.md5(F.coalesce("text", F.lit("")))
+    scored = score_toxicity(spark, docs.select("doc_id", "text", key.alias("text_key")), labelled)
+    toxic = scored.where(F.col("score") >= least).select("text_key").distinct()
+    return docs.withColumn("text_key", key).join(toxic, "text_key", "left_anti").select(*docs.columns)
