@@ -117,8 +117,8 @@ def _estimate() -> Column:
     return F.size(F.array_intersect(F.slice(union, 1, SKETCH), F.array_intersect("sketch_a", "sketch_b")))
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
+def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and sketches allow ``percent`` of their union in common."""
     for side in "ab":
         own = nodes.select(
             F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n_shingles").alias(f"n_{side}")
@@ -126,7 +126,11 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
         pairs = pairs.join(own, side)
     least = F.when(F.greatest("n_a", "n_b") <= SKETCH, F.ceil(F.greatest("n_a", "n_b") * percent / 100))
     likely = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    likely = likely.where(_estimate() >= F.coalesce(least, F.lit(SHARED))).select("a", "b")
+    return likely.where(_estimate() >= F.coalesce(least, F.lit(SHARED))).select("a", "b")
+
+
+def confirmed(likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
     for side in "ab":
         likely = likely.join(sets.select(F.col("node").alias(side), F.col("numbers").alias(f"set_{side}")), side)
 
@@ -156,8 +160,6 @@ def _grouped(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
 def linked_groups(spark: SparkSession, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame | None:
     """node, root for every node that is linked with another."""
     lists = stored(spark, rare_lists(nodes), "rare-lists")
-    listed = nodes.join(lists.select("node").distinct(), "node", "left_semi")
-    sets = stored(spark, shingle_sets(docs, listed, words), "shingle-sets")
     links, tried, roots, turn = None, None, None, 0
     while True:
         own = stored(spark, _grouped(lists, roots), "open-lists")
@@ -178,7 +180,11 @@ def linked_groups(spark: SparkSession, docs: DataFrame, nodes: DataFrame, words:
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         pairs = stored(spark, pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = pairs if tried is None else tried.union(pairs)
-        found = stored(spark, confirmed(pairs, nodes, sets, percent), "links")
+        likely = stored(spark, likely_pairs(pairs, nodes, percent), "likely-pairs")
+        # Only texts that a likely pair names are read again and turned into full sets.
+        named = nodes.join(likely.select("a").union(likely.select("b")).distinct().toDF("node"), "node", "left_semi")
+        sets = stored(spark, shingle_sets(docs, named, words), "shingle-sets")
+        found = stored(spark, confirmed(likely, sets, percent), "links")
         links = found if links is None else links.union(found)
         roots = stored(spark, components(spark, links), "groups")
         if last:
