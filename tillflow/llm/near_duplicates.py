@@ -15,6 +15,7 @@ and only the pairs between different groups are then taken one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tillflow.llm.columns import add_columns, slices, stored
 from tillflow.llm.components import components
 
-SKETCH = 32
-# Two sets of similarity 0.8 share fewer of 32 retained values once in 40 million times.
-SHARED = 12
+SKETCH = 64
+# Two sets of similarity 0.8 share fewer of 64 retained values about once in 50 million times.
+SHARED = 32
 LEADERS = 4
 
 
@@ -85,18 +86,25 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return add_columns(texts, ["text"], fields, prepare).drop("text")
 
 
-def rare_lists(nodes: DataFrame) -> DataFrame:
-    """value, node: each node under its rarest retained values, as many as a similar node can't all lack."""
-    entries = nodes.select("node", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
+def rare_lists(nodes: DataFrame, percent: int) -> DataFrame:
+    """value, node: each node under its rarest retained values, as many as a similar node can't all lack.
+
+    Lists are split by the size of the sets, since similar sets differ little in
+    size; each node enters its own size class and the next.
+    """
+    entries = nodes.select("node", "n_shingles", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
     lists = entries.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    shared = entries.join(lists, "value").groupBy("node", "held").agg(
+    shared = entries.join(lists, "value").groupBy("node", "n_shingles", "held").agg(
         F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values")
     )
     # A set smaller than the sketch shares at least three quarters of it with any similar set.
     least = F.when(F.col("held") < SKETCH, F.ceil(F.col("held") * 0.75)).otherwise(SHARED)
     alone = F.col("held") - F.size("values")
     wanted = F.greatest(F.lit(0), F.col("held") - least + 1 - alone).cast("int")
-    return shared.select("node", F.explode(F.slice("values", F.lit(1), wanted)).alias("v")).select("v.value", "node")
+    size = F.floor(F.log("n_shingles") / log(100 / percent))
+    rare = shared.select("node", size.alias("size"), F.explode(F.slice("values", F.lit(1), wanted)).alias("v"))
+    classes = F.explode(F.array("size", F.col("size") + 1)).alias("size")
+    return rare.select("node", "v.value", classes).select(F.xxhash64("value", "size").alias("value"), "node")
 
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -159,8 +167,8 @@ def _grouped(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 def linked_groups(spark: SparkSession, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame | None:
     """node, root for every node that is linked with another."""
-    lists = stored(spark, rare_lists(nodes), "rare-lists")
-    links, tried, roots, turn = None, None, None, 0
+    lists = stored(spark, rare_lists(nodes, percent), "rare-lists")
+    links, tried, roots, turn, before = None, None, None, 0, float("inf")
     while True:
         own = stored(spark, _grouped(lists, roots), "open-lists")
         by_group = own.groupBy("value", "root").agg(F.count("*").alias("n"))
@@ -168,10 +176,11 @@ def linked_groups(spark: SparkSession, docs: DataFrame, nodes: DataFrame, words:
         left, rows = sizes.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.sum("n")).first()
         if not left:
             return roots
-        last = left <= 2 * LEADERS * rows
+        # Leaders pay only while they close most pairs; the others are then taken one by one.
+        last, before = left <= 2 * LEADERS * rows or left > before / 2, left
         other = own.toDF("value", "other", "other_root")
         if not last:
-            # Each turn draws other leaders; lists that stay open shrink until all their pairs can be taken.
+            # Each turn draws other leaders.
             drawn = [F.min_by("node", F.xxhash64("node", F.lit(LEADERS * turn + i))) for i in range(LEADERS)]
             leaders = own.groupBy("value").agg(F.array_distinct(F.array(*drawn)).alias("node"))
             other = leaders.select("value", F.explode("node").alias("node")).join(own, ["value", "node"])
