@@ -6,6 +6,7 @@ The rows are made up for the test.
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators.rollups import tumble, window_bounds
@@ -24,7 +25,7 @@ def write_file(spark, folder, seconds, name):
 
 def counts(stream):
     return (
-        pipeline.watermarked(stream, "ts", "0 seconds")
+        (stream.withWatermark("ts", "0 seconds") if stream.isStreaming else stream)
         .groupBy(tumble("ts", "5 minutes").alias("window"), "k")
         .agg(F.count(F.lit(1)).alias("n"))
         .select("k", *window_bounds(), "n")
@@ -41,16 +42,59 @@ def test_late_rows_are_dropped_and_the_last_window_waits(spark, tmp_path):
     assert got == {0: 1, 600: 3}
 
 
-def test_end_of_input_closes_every_window_once(spark, tmp_path):
-    staged = str(tmp_path / "staged")
-    spark.createDataFrame([(T0 + dt.timedelta(seconds=s), "a") for s in (10, 20, 400)], SCHEMA).write.parquet(staged)
-    schema = spark.read.parquet(staged).schema
-    out = str(tmp_path / "out")
+def test_open_windows_are_reported_and_later_completed(spark, tmp_path):
+    staged, out = str(tmp_path / "staged"), str(tmp_path / "out")
+    for seconds, expected in (((10, 20, 400), [(0, 2), (300, 1)]), ((450, 90_000), [(0, 2), (300, 2), (90_000, 1)])):
+        rows = [(T0 + dt.timedelta(seconds=s), "a") for s in seconds]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(staged)
+        result = pipeline.run_append_rollup(counts(spark.readStream.schema(SCHEMA).parquet(staged)), out)
+        emitted = read_batches(spark, result, counts(spark.read.parquet(staged)).schema)
+        whole = pipeline.with_open_windows(emitted, counts(spark.read.parquet(staged)), ["k", "window_start", "window_end"])
+        assert sorted(((r.window_start - T0).total_seconds(), r.n) for r in whole.collect()) == expected
+
+
+def test_half_written_batches_are_passed_over(spark, tmp_path):
+    from tillflow.streaming.runner import write_batch
+
+    path = str(tmp_path / "batches")
+    rows = spark.range(5)
+    rows.write.parquet(f"{path}/batch_id=0/attempt-lost")
+    os.remove(f"{path}/batch_id=0/attempt-lost/_SUCCESS")
     for _ in range(2):
-        stream = pipeline.staged_with_marker(spark, staged, str(tmp_path / "marker"), schema, ["ts"])
-        result = pipeline.run_append_rollup(counts(stream), out)
-    got = sorted(((r.window_start - T0).seconds, r.n) for r in read_batches(spark, result).collect())
-    assert got == [(0, 2), (300, 1)]
+        write_batch(rows, path, 0)
+    assert read_batches(spark, path).count() == 5
+
+
+def test_rows_later_than_the_delay_are_an_error(spark, tmp_path):
+    from tillflow.streaming.runner import LateRows
+
+    src = str(tmp_path / "in")
+    for i, seconds in enumerate([[10], [5000], [6000], [20]]):
+        write_file(spark, src, seconds, f"f{i}")
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", "1").option("recursiveFileLookup", "true").parquet(src)
+    with pytest.raises(LateRows):
+        pipeline.run_append_rollup(counts(stream), str(tmp_path / "out"), keep_all=True)
+
+
+def test_jobs_continue_in_their_run_folder_over_several_batches(spark, small_dir, tmp_path):
+    """Input in five parts, uploaded in record order; the job stops after two and goes on with the rest."""
+    from tillflow.operators import rollups
+    from tillflow.plans import sales, streams
+
+    tables, run = str(tmp_path / "tables"), streams.Run(str(tmp_path / "run"), max_files=1)
+    parts = {name: spark.read.parquet(f"{small_dir}/{name}.parquet").orderBy("record_ts").collect() for name in ("pos_baskets", "pos_payments")}
+    for part in range(5):
+        for name, rows in parts.items():
+            own = rows[part * len(rows) // 5 : (part + 1) * len(rows) // 5]
+            schema = spark.read.parquet(f"{small_dir}/{name}.parquet").schema
+            spark.createDataFrame(own, schema).coalesce(1).write.mode("append").parquet(f"{tables}/{name}.parquet")
+        if part in (1, 4):
+            streams._STAGES.clear()  # as in a new session
+            counted = streams.store_counts_hourly(spark, tables, run)
+            totals = streams.terminal_totals_hourly(spark, tables, run)
+            joined = sales.completed_sales(spark, tables)
+            for found, expected in ((counted, rollups.store_counts(joined, "1 hour")), (totals, rollups.terminal_totals(joined, "1 hour"))):
+                assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
 
 
 def test_replayed_changelog_batch_leaves_one_row_per_key(spark, tmp_path):

@@ -37,7 +37,9 @@ def unpaid(baskets: DataFrame, payments: DataFrame, within: str = "7 days") -> D
         & (F.col("p.record_ts") >= F.col("b.record_ts") - _interval(within))
         & (F.col("p.record_ts") <= F.col("b.record_ts") + _interval(within))
     )
-    return b.join(p, cond, "left_anti").select(
+    # Baskets without an invoice match nothing; kept out of the join, they don't meet in one task.
+    without = baskets.where(F.col("invoice_number").isNull())
+    return b.where(F.col("b.invoice_number").isNotNull()).join(p, cond, "left_anti").unionByName(without).select(
         "invoice_number", F.col("store.id").alias("store_id"), "terminal_point", "total", "record_ts"
     )
 

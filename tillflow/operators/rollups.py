@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.epochs import epoch_long, event_time, millis_to_timestamp, offset_minutes
 from tillflow.functions.money import CENTS, exact_sum
-from tillflow.operators.broadcast import bounded_broadcast
 from tillflow.operators.projections import line_items
 
 
@@ -145,7 +144,7 @@ def clerk_sales(sales: DataFrame, clerks: DataFrame, size: str = "1 day", utc_of
         sales.groupBy(tumble("sale_ts", size, utc_offset).alias("window"), F.col("clerk.id").alias("clerk_id"))
         .agg(F.count(F.lit(1)).alias("sales"), exact_sum(F.col("total")).alias("total"))
     )
-    known = bounded_broadcast(clerks.select(F.col("id").alias("clerk_id")).distinct().withColumn("_listed", F.lit(True)))
+    known = clerks.select(F.col("id").alias("clerk_id")).distinct().withColumn("_listed", F.lit(True))
     return rolled.join(known, "clerk_id", "left").select(
         "clerk_id", *window_bounds(), "sales", "total",
         F.when(F.col("clerk_id").isNotNull(), F.coalesce(F.col("_listed"), F.lit(False))).alias("listed"),

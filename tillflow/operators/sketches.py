@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 10_000
 def local_day(ms: Column, utc_offset_hours: int = 2) -> Column:
     """Calendar date of an epoch-millisecond instant at a fixed UTC offset."""
     shifted = F.try_add(ms, F.lit(utc_offset_hours * 3_600_000))
-    return F.to_date(F.timestamp_micros(F.try_multiply(shifted, F.lit(1000))))
+    return F.date_from_unix_date(F.floor(shifted / F.lit(86_400_000)).cast("int"))
 
 
 def payment_lag_quantiles(baskets: DataFrame, payments: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 Completed sales are joined once per join rule and staged; the roll-ups read
 the staged table back as a stream with their own event time and watermark.
-Every job keeps a checkpoint, so running it again continues where it stopped
-and writes nothing twice.
+A job given a ``Run`` with a folder keeps its checkpoints there: called again,
+also from another session, it continues where it stopped and writes nothing twice.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,13 @@ from tillflow.sources.topics import decode_topic
 from tillflow.streaming import pipeline
 from tillflow.streaming.runner import batch_folder_sink, dropped_by_watermark, read_batches, run_available, write_batch
 
-# Watermark delays. Staged sales arrive in the order of their later record, so
-# record time is nearly ordered; sale time lags by up to the slowest payment.
-RECORD_TIME_DELAY = "10 minutes"
-SALE_TIME_DELAY = "2 days"
-JOIN_DELAY = "1 hour"
-# The paid-within-the-hour join keeps each side only for the hour it can match in.
-PAID_WITHIN_DELAY = "0 seconds"
+# Watermark delays, each longer than the longest lag it must bear; a row that comes
+# later still is an error. A sale completes up to seven days after its basket, which
+# itself may be uploaded days late. Staged files of one micro-batch come in any order,
+# so record time lags by as much time as one input file spans.
+RECORD_TIME_DELAY = "14 days"
+SALE_TIME_DELAY = "21 days"
+JOIN_DELAY = "1 day"
 
 COMPLETED_SALE_SCHEMA_ID = 44
 STORE_COUNT_SCHEMA_ID = 45
@@ -40,22 +42,46 @@ STORE_COUNT_SCHEMA_ID = 45
 _STAGES: dict[tuple, str] = {}
 
 
-def staged_sales(spark: SparkSession, tables_dir: str, rule: str = "within_7_days") -> tuple[str, object]:
+@dataclass(frozen=True)
+class Run:
+    """Where a stream job keeps its state, and how many files it takes at a time.
+
+    Without a ``folder`` every call starts anew; without ``max_files`` each call
+    takes all new input as one micro-batch.
+    """
+
+    folder: str | None = None
+    max_files: int | None = None
+
+    def path(self, spark: SparkSession, name: str) -> str:
+        return f"{self.folder}/{name}" if self.folder else work_dir(spark, name)
+
+    def read(self, spark: SparkSession, schema, path: str) -> DataFrame:
+        reader = spark.readStream.schema(schema)
+        return (reader.option("maxFilesPerTrigger", str(self.max_files)) if self.max_files else reader).parquet(path)
+
+
+NEW = Run()
+
+
+def staged_sales(
+    spark: SparkSession, tables_dir: str, rule: str = "within_7_days", run: Run = NEW, delay: str = JOIN_DELAY
+) -> tuple[str, object]:
     """Join the basket and payment streams by ``rule`` into a staged table; returns (path, schema).
 
-    The stage is made once per session and input folder, and brought up to
-    date from its checkpoint on every call.
+    The stage is made once per session (or run folder) and input folder, and
+    brought up to date from its checkpoint on every call.
     """
-    key = (spark.sparkContext.applicationId, tables_dir, rule)
-    out = _STAGES.get(key) or work_dir(spark, f"stage-{rule}")
-    baskets = tables.stream_table(spark, tables_dir, "pos_baskets")
-    payments = tables.stream_table(spark, tables_dir, "pos_payments")
+    key = (spark.sparkContext.applicationId, tables_dir, rule, run.folder)
+    out = _STAGES.get(key) or run.path(spark, f"stage-{rule}")
+    baskets = tables.stream_table(spark, tables_dir, "pos_baskets", run.max_files)
+    payments = tables.stream_table(spark, tables_dir, "pos_payments", run.max_files)
     if rule == "within_7_days":
-        joined = pipeline.stream_join_within(baskets, payments, "7 days", JOIN_DELAY)
+        joined = pipeline.stream_join_within(baskets, payments, "7 days", delay)
     elif rule == "paid_after":
         joined = pipeline.stream_join_paid_after(baskets, payments)
     elif rule == "paid_within_hour":
-        joined = pipeline.stream_join_paid_within(baskets, payments, "1 hour", PAID_WITHIN_DELAY)
+        joined = pipeline.stream_join_paid_within(baskets, payments, delay)
     else:
         raise ValueError(f"unknown join rule {rule}")
     joined = joined.withColumn("sale_ts", event_time("sale_timestamp_epoc"))
@@ -73,51 +99,55 @@ def _publish(spark: SparkSession, path: str, schema, out: str, schema_id: int) -
     run_available(staged, f"{out}/topic-checkpoint", lambda b, i: topic(encode_avro(b, schema_id, timestamp=ts, columns=cols), i))
 
 
-def stage_completed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_completed_sales(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """The staged completed-sale table: pairs within seven days of record time, with ``sale_ts``."""
-    path, schema = staged_sales(spark, tables_dir, "within_7_days")
+    path, schema = staged_sales(spark, tables_dir, "within_7_days", run)
     return pipeline.read_staged(spark, path, schema)
 
 
-def completed_sales_within_7_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def completed_sales_within_7_days(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Completed sales joined as streams within seven days of record time, published to a topic."""
-    path, schema = staged_sales(spark, tables_dir, "within_7_days")
-    _publish(spark, path, schema, work_dir(spark, "completed-sales-topic"), COMPLETED_SALE_SCHEMA_ID)
+    path, schema = staged_sales(spark, tables_dir, "within_7_days", run)
+    _publish(spark, path, schema, run.path(spark, "completed-sales-topic"), COMPLETED_SALE_SCHEMA_ID)
     return pipeline.read_staged(spark, path, schema).drop("sale_ts")
 
 
-def completed_sales_paid_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+def completed_sales_paid_after(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Completed sales paid in a later second, joined as streams and appended to a topic."""
-    path, schema = staged_sales(spark, tables_dir, "paid_after")
-    _publish(spark, path, schema, work_dir(spark, "paid-after-topic"), COMPLETED_SALE_SCHEMA_ID)
+    path, schema = staged_sales(spark, tables_dir, "paid_after", run)
+    _publish(spark, path, schema, run.path(spark, "paid-after-topic"), COMPLETED_SALE_SCHEMA_ID)
     return pipeline.read_staged(spark, path, schema).drop("sale_ts")
 
 
-def completed_sales_paid_within_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Completed sales paid in a later second and within the hour, joined as streams with bounded state."""
-    path, schema = staged_sales(spark, tables_dir, "paid_within_hour")
+def completed_sales_paid_within_hour(spark: SparkSession, tables_dir: str, delay: str, run: Run = NEW) -> DataFrame:
+    """Completed sales paid in a later second and within the hour, joined as streams with bounded state.
+
+    ``delay`` is the longest time from a sale to the arrival of its records.
+    """
+    path, schema = staged_sales(spark, tables_dir, "paid_within_hour", run, delay)
     return pipeline.read_staged(spark, path, schema).drop("sale_ts", "pay_ts")
 
 
 def _append_rollup(
-    spark: SparkSession, tables_dir: str, rule: str, ts: str, delay: str, build, name: str, extra=None, prefilter=None
+    spark: SparkSession, tables_dir: str, run: Run, rule: str, ts: str, delay: str, build, name: str, extra=None, prefilter=None
 ) -> DataFrame:
-    path, schema = staged_sales(spark, tables_dir, rule)
-    out = work_dir(spark, name)
-    source = pipeline.staged_with_marker(spark, path, f"{out}/marker", schema, [ts], prefilter)
-    rolled = build(pipeline.watermarked(source, ts, delay))
-    extra_sinks = extra(out) if extra else None
-    result = pipeline.run_append_rollup(rolled, out, extra_sinks)
-    return read_batches(spark, result, rolled.schema)
+    """Every window once: closed ones as the stream emitted them, open ones with what they hold so far."""
+    path, schema = staged_sales(spark, tables_dir, rule, run)
+    out = run.path(spark, name)
+    chosen = prefilter or (lambda sales: sales)
+    rolled = build(chosen(run.read(spark, schema, path)).withWatermark(ts, delay))
+    result = pipeline.run_append_rollup(rolled, out, extra(out) if extra else None, keep_all=True)
+    keys = [c for c in rolled.columns if c in TERMINAL_KEYS]
+    complete = build(chosen(pipeline.read_staged(spark, path, schema)))
+    return pipeline.with_open_windows(read_batches(spark, result, rolled.schema), complete, keys)
 
 
 def _upsert_rollup(
-    spark: SparkSession, tables_dir: str, rule: str, ts: str, delay: str, build, keys: list[str], name: str, extra=None
+    spark: SparkSession, tables_dir: str, run: Run, rule: str, ts: str, delay: str, build, keys: list[str], name: str, extra=None
 ) -> DataFrame:
-    path, schema = staged_sales(spark, tables_dir, rule)
-    out = work_dir(spark, name)
-    source = spark.readStream.schema(schema).parquet(path)
-    rolled = build(pipeline.watermarked(source, ts, delay))
+    path, schema = staged_sales(spark, tables_dir, rule, run)
+    out = run.path(spark, name)
+    rolled = build(run.read(spark, schema, path).withWatermark(ts, delay))
     extra_sinks = extra(out) if extra else None
     return pipeline.run_upsert_rollup(rolled, out, keys, extra_sinks).select(*rolled.columns)
 
@@ -144,55 +174,57 @@ def _upsert_topic_sink(out: str) -> dict:
     return {"topic": topic}
 
 
-def terminal_totals_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
+def terminal_totals_5min(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Upsert table of 5-minute terminal totals over the staged sales, by sale time."""
     return _upsert_rollup(
-        spark, tables_dir, "within_7_days", "sale_ts", SALE_TIME_DELAY,
+        spark, tables_dir, run, "within_7_days", "sale_ts", SALE_TIME_DELAY,
         lambda s: rollups.terminal_totals(s, "5 minutes"), TERMINAL_KEYS, "terminal-totals-5min", _upsert_topic_sink,
     )
 
 
-def terminal_totals_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def terminal_totals_hourly(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Upsert table of hourly terminal totals over the staged sales, by sale time."""
     return _upsert_rollup(
-        spark, tables_dir, "within_7_days", "sale_ts", SALE_TIME_DELAY,
+        spark, tables_dir, run, "within_7_days", "sale_ts", SALE_TIME_DELAY,
         lambda s: rollups.terminal_totals(s, "1 hour"), TERMINAL_KEYS, "terminal-totals-hourly", _upsert_topic_sink,
     )
 
 
-def terminal_totals_5min_paid_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+def terminal_totals_5min_paid_after(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """5-minute terminal totals of sales paid in a later second, each window appended once."""
     return _append_rollup(
-        spark, tables_dir, "paid_after", "sale_ts", SALE_TIME_DELAY,
+        spark, tables_dir, run, "paid_after", "sale_ts", SALE_TIME_DELAY,
         lambda s: rollups.terminal_totals(s, "5 minutes"), "terminal-totals-5min-paid-after",
     )
 
 
-def terminal_totals_hourly_paid_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+def terminal_totals_hourly_paid_after(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Hourly terminal totals of sales paid in a later second, each window appended once."""
     return _append_rollup(
-        spark, tables_dir, "paid_after", "sale_ts", SALE_TIME_DELAY,
+        spark, tables_dir, run, "paid_after", "sale_ts", SALE_TIME_DELAY,
         lambda s: rollups.terminal_totals(s, "1 hour"), "terminal-totals-hourly-paid-after",
     )
 
 
-def store_counts_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_counts_5min(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """5-minute store counts by record time, each window emitted once to topic and collection."""
     return _append_rollup(
-        spark, tables_dir, "within_7_days", "record_ts", RECORD_TIME_DELAY,
+        spark, tables_dir, run, "within_7_days", "record_ts", RECORD_TIME_DELAY,
         lambda s: rollups.store_counts(s, "5 minutes"), "store-counts-5min", _store_count_sinks,
     )
 
 
-def store_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_counts_hourly(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Hourly store counts by record time, each window emitted once to topic and collection."""
     return _append_rollup(
-        spark, tables_dir, "within_7_days", "record_ts", RECORD_TIME_DELAY,
+        spark, tables_dir, run, "within_7_days", "record_ts", RECORD_TIME_DELAY,
         lambda s: rollups.store_counts(s, "1 hour"), "store-counts-hourly", _store_count_sinks,
     )
 
 
-def terminal_counts_5min_one_store(spark: SparkSession, tables_dir: str, store_id: str | None = None) -> DataFrame:
+def terminal_counts_5min_one_store(
+    spark: SparkSession, tables_dir: str, store_id: str | None = None, run: Run = NEW
+) -> DataFrame:
     """5-minute terminal counts of one store by record time, each window emitted once."""
     store_id = store_id if store_id is not None else default_store_id(spark, tables_dir)
 
@@ -200,23 +232,23 @@ def terminal_counts_5min_one_store(spark: SparkSession, tables_dir: str, store_i
         return rollups.terminal_counts(s, "5 minutes").withColumn("store_id", F.lit(store_id))
 
     return _append_rollup(
-        spark, tables_dir, "within_7_days", "record_ts", RECORD_TIME_DELAY, build, "terminal-counts-one-store",
+        spark, tables_dir, run, "within_7_days", "record_ts", RECORD_TIME_DELAY, build, "terminal-counts-one-store",
         prefilter=lambda s: s.where(F.col("store.id") == F.lit(store_id)),
     )
 
 
-def terminal_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def terminal_counts_hourly(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Hourly terminal counts of all stores by record time, each window emitted once."""
     return _append_rollup(
-        spark, tables_dir, "within_7_days", "record_ts", RECORD_TIME_DELAY,
+        spark, tables_dir, run, "within_7_days", "record_ts", RECORD_TIME_DELAY,
         lambda s: rollups.terminal_counts(s, "1 hour"), "terminal-counts-hourly",
     )
 
 
-def terminal_counts_running(spark: SparkSession, tables_dir: str) -> DataFrame:
+def terminal_counts_running(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Running hourly terminal counts by record time, updated per batch in an upsert table."""
     return _upsert_rollup(
-        spark, tables_dir, "within_7_days", "record_ts", RECORD_TIME_DELAY,
+        spark, tables_dir, run, "within_7_days", "record_ts", RECORD_TIME_DELAY,
         lambda s: rollups.terminal_counts(s, "1 hour"), TERMINAL_KEYS, "terminal-counts-running",
     )
 
@@ -235,27 +267,24 @@ def sale_event_watermark(spark: SparkSession, tables_dir: str, window: str = "5
         .agg(F.count(F.lit(1)).alias("baskets"))
         .select("store_id", *rollups.window_bounds(), "baskets")
     )
-    query = run_available(counts, f"{out}/checkpoint", batch_folder_sink(f"{out}/result"))
-    dropped_by_watermark(spark, query).write.json(f"{out}/dropped")
+    reports = run_available(counts, f"{out}/checkpoint", batch_folder_sink(f"{out}/result"))
+    dropped_by_watermark(spark, reports).write.json(f"{out}/dropped")
     return read_batches(spark, f"{out}/result", counts.schema)
 
 
-def echo_documents(spark: SparkSession, tables_dir: str, rows_per_batch: int = 20) -> DataFrame:
-    """Print the basket stream's documents as JSON on the console; returns the documents."""
+def echo_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that the basket stream carries, as JSON."""
     out = work_dir(spark, "echo")
     docs = tables.stream_table(spark, tables_dir, "pos_baskets").select(
         "invoice_number", json_document(wire_basket()).alias("document")
     )
-    q = (
-        docs.writeStream.format("console")
-        .option("numRows", str(rows_per_batch))
-        .option("truncate", "false")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return tables.baskets(spark, tables_dir).select("invoice_number", json_document(wire_basket()).alias("document"))
+    run_available(docs, f"{out}/checkpoint", batch_folder_sink(f"{out}/documents"))
+    return read_batches(spark, f"{out}/documents", docs.schema)
+
+
+def preview_documents(documents: DataFrame, rows: int = 20) -> None:
+    """Print the first documents on the console."""
+    documents.show(rows, truncate=False)
 
 
 def _collection_sink(path: str):
@@ -267,17 +296,16 @@ def _collection_sink(path: str):
     return write
 
 
-def route_topics_to_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_topics_to_collections(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Copy decoded topics and roll-ups into their own collections, one streaming query and
     checkpoint per route; returns (collection, documents) for every route.
 
-    Documents are inserted, not upserted: an upsert roll-up's collection holds
-    each change it emitted.
+    Roll-ups are written as they stand at the end of the call, open windows included.
     """
-    out = work_dir(spark, "routes")
+    out = run.path(spark, "routes")
 
     def wire() -> DataFrame:
-        return tables.stream_table(spark, tables_dir, "wire_records")
+        return tables.stream_table(spark, tables_dir, "wire_records", run.max_files)
 
     topics = {
         "pb_salesbaskets": ("till_baskets", "basket"),
@@ -286,35 +314,27 @@ def route_topics_to_collections(spark: SparkSession, tables_dir: str) -> DataFra
     for name, (topic, kind) in topics.items():
         decoded = decode_topic(wire().where(F.col("topic") == topic), kind).where("reason IS NULL").drop("reason", "topic")
         run_available(decoded, f"{out}/{name}-checkpoint", _collection_sink(f"{out}/{name}"))
-    staged_path, staged_schema = staged_sales(spark, tables_dir, "within_7_days")
+    staged_path, staged_schema = staged_sales(spark, tables_dir, "within_7_days", run)
     run_available(
-        spark.readStream.schema(staged_schema).parquet(staged_path),
+        run.read(spark, staged_schema, staged_path),
         f"{out}/pb_salescompleted-checkpoint",
         _collection_sink(f"{out}/pb_salescompleted"),
     )
-
-    def routed(name: str):
-        return lambda _out: {"collection": _collection_sink(f"{out}/{name}")}
-
-    _append_rollup(spark, tables_dir, "within_7_days", "record_ts", RECORD_TIME_DELAY,
-                   lambda s: rollups.store_counts(s, "5 minutes"), "route-store-5min", routed("avro_sales_by_store_by_5min"))
-    _append_rollup(spark, tables_dir, "within_7_days", "record_ts", RECORD_TIME_DELAY,
-                   lambda s: rollups.store_counts(s, "1 hour"), "route-store-hour", routed("avro_sales_by_store_by_hour"))
-    _upsert_rollup(spark, tables_dir, "within_7_days", "sale_ts", SALE_TIME_DELAY,
-                   lambda s: rollups.terminal_totals(s, "5 minutes"), TERMINAL_KEYS, "route-terminal-5min",
-                   routed("avro_sales_by_store_by_terminal_5min_x"))
-    _upsert_rollup(spark, tables_dir, "within_7_days", "sale_ts", SALE_TIME_DELAY,
-                   lambda s: rollups.terminal_totals(s, "1 hour"), TERMINAL_KEYS, "route-terminal-hour",
-                   routed("avro_sales_by_store_by_terminal_hour_x"))
-    names = list(topics) + [
-        "pb_salescompleted", "avro_sales_by_store_by_5min", "avro_sales_by_store_by_hour",
-        "avro_sales_by_store_by_terminal_5min_x", "avro_sales_by_store_by_terminal_hour_x",
-    ]
+    # Each window is one document; terminal totals are those of sales paid in a later second.
+    rolled = {
+        "avro_sales_by_store_by_5min": store_counts_5min,
+        "avro_sales_by_store_by_hour": store_counts_hourly,
+        "avro_sales_by_store_by_terminal_5min_x": terminal_totals_5min_paid_after,
+        "avro_sales_by_store_by_terminal_hour_x": terminal_totals_hourly_paid_after,
+    }
+    latest = work_dir(spark, "route-rollups")
+    for name, job in rolled.items():
+        write_batch(job(spark, tables_dir, run), f"{latest}/{name}", 0, fmt="json")
     counts = None
-    for name in names:
-        part = spark.read.json(f"{out}/{name}").agg(F.count(F.lit(1)).alias("documents")).select(
-            F.lit(name).alias("collection"), "documents"
-        )
+    for name in [*topics, "pb_salescompleted", *rolled]:
+        # One column is enough to count documents.
+        held = read_batches(spark, f"{latest if name in rolled else out}/{name}", "record_ts string", fmt="json")
+        part = held.agg(F.count(F.lit(1)).alias("documents")).select(F.lit(name).alias("collection"), "documents")
         counts = part if counts is None else counts.unionByName(part)
     return counts
 

@@ -12,12 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.streaming.runner import BATCH_COLUMN, write_batch
-
-
-def write_changes(changes: DataFrame, target: str, batch_id: int) -> None:
-    """Store one batch of changed rows once; a replay of a committed batch is skipped."""
-    write_batch(changes, target, batch_id)
+from tillflow.streaming.runner import BATCH_COLUMN
 
 
 def write_changelog(changes: DataFrame, target: str, batch_col: str = BATCH_COLUMN) -> None:

@@ -58,13 +58,12 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     A table stored as one file is streamed from its folder, filtered to that
     file's name; a table stored as a folder is streamed from the folder.
     """
-    import os
-
     schema = read_table(spark, tables_dir, name).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(tables_dir, name)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isFile():
+        return reader.option("pathGlobFilter", stored.getName()).load(stored.getParent().toString())
     return reader.load(path)

@@ -6,38 +6,21 @@ table written by an exactly-once file sink. Each roll-up reads the staged
 table with its own event time and watermark, which a single query with a
 join followed by a window cannot do.
 
-A bounded input ends with an end-of-input marker: one row whose event time is
-:data:`END_OF_INPUT`, read from a marker folder of the roll-up's own. It moves
-the watermark past every window, so append-mode roll-ups emit their last
-windows, and it is filtered out before grouping.
+A watermark never closes the last windows of a bounded input. They stay in the
+roll-up's state, for later input to complete; :func:`with_open_windows` adds
+them to a result from a batch roll-up of the same table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions.epochs import event_time
 from tillflow.operators import joins
-from tillflow.sinks.upsert import read_current
-from tillflow.streaming.runner import batch_folder_sink, read_batches, run_available, write_batch, write_once
-
-# Event time of the end-of-input marker: later than any real event.
-END_OF_INPUT = dt.datetime(9999, 1, 1)
-
-
-def before_end(ts: str) -> Column:
-    """True for real rows. It refers to the event time, so Spark keeps it above the watermark."""
-    return F.col(ts) < F.lit(END_OF_INPUT)
-
-
-def watermarked(stream: DataFrame, ts: str, delay: str) -> DataFrame:
-    """``withWatermark`` on ``ts``, then drop end-of-input markers."""
-    return stream.withWatermark(ts, delay).where(before_end(ts))
-
+from tillflow.sinks.upsert import current_rows
+from tillflow.streaming.runner import BATCH_COLUMN, batch_folder_sink, found, read_batches, run_available, run_to_end, write_batch
 
 def with_event_time(stream: DataFrame, kind: str = "basket", delay: str = "0 seconds") -> DataFrame:
     """Add ``sale_ts`` or ``pay_ts`` (whole seconds of the payload epoch) and a watermark on it."""
@@ -58,8 +41,11 @@ def stream_join_paid_after(baskets: DataFrame, payments: DataFrame) -> DataFrame
     return joins.join_paid_after(baskets, payments)
 
 
-def stream_join_paid_within(baskets: DataFrame, payments: DataFrame, within: str = "1 hour", delay: str = "1 hour") -> DataFrame:
-    """Paid in a later second and less than ``within`` after the sale; state bounded by ``within`` plus ``delay``."""
+def stream_join_paid_within(baskets: DataFrame, payments: DataFrame, delay: str, within: str = "1 hour") -> DataFrame:
+    """Paid in a later second and less than ``within`` after the sale; state bounded by ``within`` plus ``delay``.
+
+    ``delay`` is the longest time between a sale and the arrival of its records.
+    """
     b, p = joins.with_event_times(baskets, payments)
     return joins.join_paid_within(b.withWatermark("sale_ts", delay), p.withWatermark("pay_ts", delay), within)
 
@@ -69,51 +55,27 @@ def stream_join_paid_within(baskets: DataFrame, payments: DataFrame, within: str
 
 def stage(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Append a derived stream to a Parquet table with an exactly-once file sink."""
-    q = (
+    writer = (
         stream.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    run_to_end(stream.sparkSession, writer.start)
 
 
 def read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The staged table as a batch DataFrame (only files its sink committed)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    """The staged table as a batch DataFrame (only files its sink committed); empty before its first batch."""
+    if not found(spark, f"{path}/*.parquet"):
         return spark.createDataFrame([], schema)
-
-
-def staged_with_marker(
-    spark: SparkSession, path: str, marker_dir: str, schema: T.StructType, ts_cols: list[str], prefilter=None
-) -> DataFrame:
-    """The staged table as a stream, unioned with an end-of-input marker row.
-
-    The marker is written before the stream starts, so the whole bounded
-    input is processed and then every window closes. Filters on the staged
-    rows go in ``prefilter``: applied before the union, they cannot drop the
-    marker, which a filter after the watermark could once Spark pushes it down.
-    """
-    marker = spark.createDataFrame([tuple(None for _ in schema.fields)], schema)
-    marker = marker.select(*[(F.lit(END_OF_INPUT).cast("timestamp") if f.name in ts_cols else F.col(f.name)).alias(f.name) for f in schema.fields])
-    write_once(marker, marker_dir, lambda d, folder: d.write.mode("append").parquet(folder))
-    staged = spark.readStream.schema(schema).parquet(path)
-    if prefilter is not None:
-        staged = prefilter(staged)
-    markers = spark.readStream.schema(schema).parquet(marker_dir)
-    return staged.unionByName(markers)
+    return spark.read.schema(schema).parquet(path)
 
 
 # ---- roll-ups --------------------------------------------------------------------
 
 
-def run_append_rollup(rollup: DataFrame, out: str, extra_sinks: dict | None = None) -> str:
+def run_append_rollup(rollup: DataFrame, out: str, extra_sinks: dict | None = None, keep_all: bool = False) -> str:
     """Emit each window once, when the watermark closes it; returns the result folder."""
     result = batch_folder_sink(f"{out}/result")
 
@@ -124,10 +86,19 @@ def run_append_rollup(rollup: DataFrame, out: str, extra_sinks: dict | None = No
             write(batch, batch_id)
         batch.unpersist()
 
-    run_available(rollup, f"{out}/checkpoint", sink, output_mode="append")
+    run_available(rollup, f"{out}/checkpoint", sink, output_mode="append", keep_all=keep_all)
     return f"{out}/result"
 
 
+def with_open_windows(emitted: DataFrame, complete: DataFrame, keys: list[str]) -> DataFrame:
+    """Emitted windows, and those of the batch roll-up ``complete`` that are still open."""
+    same = None
+    for key in keys:
+        equal = emitted[key].eqNullSafe(complete[key])
+        same = equal if same is None else same & equal
+    return emitted.unionByName(complete.join(emitted, same, "left_anti"))
+
+
 def run_upsert_rollup(rollup: DataFrame, out: str, keys: list[str], extra_sinks: dict | None = None) -> DataFrame:
     """Emit changed rows per batch into an upsert table; returns its current rows."""
     table = f"{out}/table"
@@ -139,13 +110,9 @@ def run_upsert_rollup(rollup: DataFrame, out: str, keys: list[str], extra_sinks:
             write(batch, batch_id)
         batch.unpersist()
 
-    run_available(rollup, f"{out}/checkpoint", sink, output_mode="update")
-    spark = rollup.sparkSession
-    try:
-        return read_current(spark, table, keys)
-    except Exception:
-        return spark.createDataFrame([], rollup.schema)
+    run_available(rollup, f"{out}/checkpoint", sink, output_mode="update", keep_all=True)
+    return current_rows(read_batches(rollup.sparkSession, table, _with_batch(rollup.schema), keep_batch=True), keys)
 
 
-def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return read_batches(spark, path, schema)
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema, T.StructField(BATCH_COLUMN, T.IntegerType())])

@@ -1,26 +1,44 @@
 """Running streams to the end of their input, with sinks that survive replays.
 
-Each micro-batch is written to a folder named after its batch id, once: a
-batch whose folder holds a committed write (its ``_SUCCESS`` marker) is not
-written again, so a batch replayed after a restart changes nothing, and
+Each micro-batch has a folder named after its batch id, with a folder in it for
+each attempt to write it. A batch with a committed attempt (its ``_SUCCESS``
+marker) is not written again, so a batch replayed after a restart changes
+nothing. Readers take the committed attempt and pass over half-written ones, so
 nothing is ever deleted. Checkpoints and outputs live under the shared
 checkpoint folder of the session.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener
 
 BATCH_COLUMN = "batch_id"
 
 
+def found(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, in any store that Spark reads; none where nothing is there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(match.getPath().toString() for match in matches or [])
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` completed (it left a ``_SUCCESS`` marker)."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    return bool(found(spark, f"{folder.rstrip('/')}/_SUCCESS"))
+
+
+def committed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """One committed attempt of each batch under ``path``."""
+    attempts = {}
+    for marker in found(spark, f"{path}/{BATCH_COLUMN}=*/attempt-*/_SUCCESS"):
+        folder = marker.rpartition("/")[0]
+        attempts.setdefault(folder.rpartition("/")[0], folder)
+    return list(attempts.values())
 
 
 def write_once(df: DataFrame, folder: str, write: Callable[[DataFrame, str], None]) -> None:
@@ -34,8 +52,10 @@ def write_once(df: DataFrame, folder: str, write: Callable[[DataFrame, str], Non
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch to ``path/batch_id=<id>`` once."""
-    write_once(df, f"{path}/{BATCH_COLUMN}={batch_id}", lambda d, folder: d.write.mode("append").format(fmt).save(folder))
+    """Write one micro-batch under ``path/batch_id=<id>`` once, each attempt to a folder of its own."""
+    folder = f"{path}/{BATCH_COLUMN}={batch_id}"
+    if not found(df.sparkSession, f"{folder}/attempt-*/_SUCCESS"):
+        df.write.format(fmt).save(f"{folder}/attempt-{uuid.uuid4().hex[:12]}")
 
 
 def batch_folder_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
@@ -47,65 +67,106 @@ def batch_folder_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, i
     return sink
 
 
-def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """All batches written by :func:`batch_folder_sink`, without the batch column."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        df = reader.load(path)
-    except Exception:
-        if schema is None:
-            raise
+def read_batches(
+    spark: SparkSession, path: str, schema=None, fmt: str = "parquet", keep_batch: bool = False
+) -> DataFrame:
+    """All batches written by :func:`write_batch`, without the batch column unless ``keep_batch``.
+
+    With a ``schema``, a folder without any committed batch is an empty table.
+    """
+    folders = committed_attempts(spark, path)
+    if not folders and schema is not None:
         return spark.createDataFrame([], schema)
-    return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
+    reader = spark.read.format(fmt).option("basePath", path)
+    df = (reader if schema is None else reader.schema(schema)).load(folders or path)
+    return df if keep_batch or BATCH_COLUMN not in df.columns else df.drop(BATCH_COLUMN)
+
+
+class _Reports(StreamingQueryListener):
+    """Every progress report of the session's queries, and which of them have ended."""
+
+    def __init__(self) -> None:
+        self.reports: list = []
+        self.ended: dict[str, threading.Event] = {}
+
+    def end_of(self, run_id: str) -> threading.Event:
+        return self.ended.setdefault(run_id, threading.Event())
 
+    def onQueryStarted(self, event) -> None:
+        pass
 
-def observed_metrics(spark: SparkSession, query: StreamingQuery, name: str) -> DataFrame:
+    def onQueryProgress(self, event) -> None:
+        self.reports.append(event.progress)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.end_of(str(event.runId)).set()
+
+
+def observed_metrics(spark: SparkSession, reports: list, name: str) -> DataFrame:
     """Per micro-batch values of an ``observe(name, ...)`` on the query's stream.
 
     One small row per batch, taken from the query's progress reports.
     """
     rows = []
-    for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}).get(name)
+    for progress in reports:
+        metrics = (progress.observedMetrics or {}).get(name)
         if metrics:
-            values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-            rows.append({"batch_id": progress["batchId"], **values})
+            rows.append({"batch_id": progress.batchId, **metrics.asDict()})
     if not rows:
         return spark.createDataFrame([], "batch_id long")
     return spark.createDataFrame(rows)
 
 
-def dropped_by_watermark(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+def dropped_by_watermark(spark: SparkSession, reports: list) -> DataFrame:
     """Rows each micro-batch's stateful operators dropped as late: (batch_id, rows_dropped)."""
     rows = [
-        (int(p["batchId"]), int(sum(op["numRowsDroppedByWatermark"] for op in p["stateOperators"])))
-        for p in query.recentProgress
-        if p["stateOperators"]
+        (int(report.batchId), int(sum(op.numRowsDroppedByWatermark for op in report.stateOperators)))
+        for report in reports
+        if report.stateOperators
     ]
     return spark.createDataFrame(rows, "batch_id long, rows_dropped long")
 
 
+class LateRows(RuntimeError):
+    """A stream that must keep every row has dropped some as late."""
+
+
+def run_to_end(spark: SparkSession, start: Callable, keep_all: bool = True) -> list:
+    """Start a query, wait for its end and return all its progress reports.
+
+    With ``keep_all``, rows that a watermark dropped are an error.
+    """
+    listener = _Reports()
+    spark.streams.addListener(listener)
+    try:
+        query = start()
+        query.awaitTermination()
+        run_id = str(query.runId)
+        listener.end_of(run_id).wait(60)
+    finally:
+        spark.streams.removeListener(listener)
+    reports = [report for report in listener.reports if str(report.runId) == run_id]
+    late = sum(op.numRowsDroppedByWatermark for report in reports for op in report.stateOperators)
+    if keep_all and late:
+        raise LateRows(f"{late} rows came later than the watermark allows; use a longer delay")
+    return reports
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,
     sink: Callable[[DataFrame, int], None] | None = None,
     output_mode: str = "append",
-    name: str | None = None,
-    trigger_once_more: bool = False,
-) -> StreamingQuery:
-    """Process everything available now, then stop; returns the finished query.
+    keep_all: bool = False,
+) -> list:
+    """Process everything available now, then stop; returns the query's progress reports.
 
     The checkpoint lets a later run continue where this one stopped.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
     if sink is not None:
         writer = writer.foreachBatch(sink)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+    return run_to_end(stream.sparkSession, writer.trigger(availableNow=True).start, keep_all)
