@@ -57,8 +57,12 @@ class Run:
         return f"{self.folder}/{name}" if self.folder else work_dir(spark, name)
 
     def read(self, spark: SparkSession, schema, path: str) -> DataFrame:
+        """A staged table as a stream; each of its batches is as many files as there are shuffle partitions."""
         reader = spark.readStream.schema(schema)
-        return (reader.option("maxFilesPerTrigger", str(self.max_files)) if self.max_files else reader).parquet(path)
+        if self.max_files:
+            files = self.max_files * int(spark.conf.get("spark.sql.shuffle.partitions"))
+            reader = reader.option("maxFilesPerTrigger", str(files))
+        return reader.parquet(path)
 
 
 NEW = Run()
