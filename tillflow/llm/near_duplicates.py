@@ -7,9 +7,10 @@ the full sets confirm every link.
 
 Two documents that are similar enough share many retained values, so each needs
 listing only under its rarest few: values that most documents hold never bring
-documents together. In a list that many copies share, all are first compared
-with a few leaders; what these links already connect needs no more comparisons,
-and only the pairs between different groups are then taken one by one.
+documents together. Lists are cut into blocks, and one task compares two blocks
+at a time, so a document's data is sent once per block and not once per pair.
+In very long lists all are first compared with a few leaders; what these links
+already connect needs no more comparisons.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SKETCH = 64
 # Two sets of similarity 0.8 share fewer of 64 retained values about once in 50 million times.
 SHARED = 32
 LEADERS = 4
+BLOCK = 128  # documents
+BLOCK_NUMBERS = 4 << 20
 
 
 class ShingleSets:
@@ -144,13 +147,8 @@ def confirmed(likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            linked = []
-            for first, second in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                first, second = np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)
-                union = np.concatenate([first, second])
-                union.sort(kind="stable")
-                common = int(np.count_nonzero(union[1:] == union[:-1]))
-                linked.append(100 * common >= percent * (len(union) - common))
+            both = zip(_arrays(batch.column(2)), _arrays(batch.column(3)), strict=True)
+            linked = [_match(first, second, percent) for first, second in both]
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     return likely.select("a", "b", "set_a", "set_b").mapInArrow(check, likely.select("a", "b").schema)
@@ -165,27 +163,148 @@ def _grouped(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
     return own.join(open_lists.select("value"), "value")
 
 
+def _arrays(column: pa.Array) -> list[np.ndarray]:
+    """Each row's 64-bit numbers, from lists or from bytes."""
+    if pa.types.is_list(column.type):
+        flat, ends = column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()
+        return [flat[start:end] for start, end in zip(ends[:-1], ends[1:], strict=True)]
+    return [np.frombuffer(row, np.uint64) for row in column.to_pylist()]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows that agree in the first column."""
+    rest, last = [], None
+    for batch in batches:
+        keys = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if start == end:
+                continue
+            if rest and keys[start] != last:
+                yield pa.concat_batches(rest)
+                rest = []
+            rest.append(batch.slice(start, end - start))
+            last = keys[start]
+    if rest:
+        yield pa.concat_batches(rest)
+
+
+def _may_match(first: np.ndarray, second: np.ndarray, sizes: tuple[int, int], percent: int) -> bool:
+    """Whether sizes and the sketch of the union allow ``percent`` of the union in common."""
+    small, large = min(sizes), max(sizes)
+    if 100 * small < percent * large:
+        return False
+    union = np.concatenate([first[:SKETCH], second[:SKETCH]])
+    union.sort()
+    same = union[1:] == union[:-1]
+    rank = np.arange(2, len(union) + 1) - np.cumsum(same)
+    common = np.count_nonzero(same & (rank <= SKETCH))
+    return common >= (-(-large * percent // 100) if large <= SKETCH else SHARED)
+
+
+def _match(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
+    union = np.concatenate([first, second])
+    union.sort(kind="stable")
+    common = int(np.count_nonzero(union[1:] == union[:-1]))
+    return 100 * common >= percent * (len(union) - common)
+
+
+def _candidates(rows: pa.RecordBatch, numbers: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of rows of two blocks that may match and meet in no list of a smaller value."""
+    names = ("value", "root", "block", "inside", "n_shingles")
+    values, roots, block, inside, sizes = (rows.column(name).to_pylist() for name in names)
+    lists = [frozenset(own) for own in rows.column("lists").to_pylist()]
+    _, codes = np.unique(np.concatenate([own[:SKETCH] for own in numbers]), return_inverse=True)
+    held = np.zeros((len(numbers), codes.max() + 1), np.float32)
+    held[np.repeat(np.arange(len(numbers)), [min(len(own), SKETCH) for own in numbers]), codes] = 1
+    # Three quarters of a small set, or as many values as two long sketches share.
+    least = np.minimum(SHARED, np.ceil(held.sum(1) * 0.75))
+    for i, j in np.argwhere(np.triu(held @ held.T >= least[:, None], 1)).tolist():
+        if roots[i] == roots[j] or not (inside[i] or block[i] != block[j]):
+            continue
+        if min(lists[i] & lists[j], default=None) != values[i]:
+            continue
+        if _may_match(numbers[i], numbers[j], (sizes[i], sizes[j]), percent):
+            yield i, j
+
+
+def block_pairs(own: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``own`` once for every pair of blocks that they take part in.
+
+    A block holds about ``BLOCK`` documents of one list, fewer if they are long.
+    """
+    held = own.join(nodes.select("node", "n_shingles"), "node")
+    share = F.greatest(F.lit(1 / BLOCK), F.max("n_shingles") / BLOCK_NUMBERS)
+    blocks = held.groupBy("value").agg(F.ceil(F.count("*") * share).alias("blocks"))
+    lists = own.groupBy("node").agg(F.collect_list("value").alias("lists"))
+    dealt = held.join(blocks, "value").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pair = F.xxhash64("value", F.least("block", "other"), F.greatest("block", "other"))
+    dealt = dealt.select(
+        pair.alias("pair"), "value", "node", "root", "n_shingles", "block", (F.col("block") == F.col("other")).alias("inside")
+    )
+    return dealt.join(lists, "node").select("pair", *[name for name in dealt.columns if name != "pair"], "lists")
+
+
+def block_links(spark: SparkSession, docs: DataFrame, own: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all that the lists hold of different groups.
+
+    Sketches first tell which documents of two blocks may match; only their full
+    sets are sent to be compared. Pairs that a task's links already connect are left out.
+    """
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs(batches):
+            if rows.num_rows > 1:
+                found = {at for pair in _candidates(rows, _arrays(rows.column("numbers")), percent) for at in pair}
+                if found:
+                    yield rows.select(range(rows.num_columns - 1)).take(pa.array(sorted(found)))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs(batches):
+            numbers, names, links = _arrays(rows.column("numbers")), rows.column("node"), []
+            group = list(range(rows.num_rows))
+            for i, j in _candidates(rows, numbers, percent):
+                if group[i] != group[j] and _match(numbers[i], numbers[j], percent):
+                    links.append((i, j))
+                    old, new = group[i], group[j]
+                    group = [new if at == old else at for at in group]
+            if links:
+                first, second = zip(*links, strict=True)
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(first)), names.take(pa.array(second))], names=["a", "b"])
+
+    def together(rows: DataFrame) -> DataFrame:
+        return rows.repartition("pair").sortWithinPartitions("pair", "value", "node")
+
+    dealt = block_pairs(own, nodes)
+    sketched = dealt.join(nodes.select("node", F.col("sketch").alias("numbers")), "node").select(*dealt.columns, "numbers")
+    likely = stored(spark, together(sketched).mapInArrow(narrow, dealt.schema), "likely-blocks")
+    named = nodes.join(likely.select("node").distinct(), "node", "left_semi")
+    sets = stored(spark, shingle_sets(docs, named, words), "shingle-sets")
+    full = likely.join(sets, "node").select(*dealt.columns, "numbers")
+    return stored(spark, together(full).mapInArrow(link, "a binary, b binary"), "links")
+
+
 def linked_groups(spark: SparkSession, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame | None:
     """node, root for every node that is linked with another."""
     lists = stored(spark, rare_lists(nodes, percent), "rare-lists")
     links, tried, roots, turn, before = None, None, None, 0, float("inf")
     while True:
         own = stored(spark, _grouped(lists, roots), "open-lists")
-        by_group = own.groupBy("value", "root").agg(F.count("*").alias("n"))
-        sizes = by_group.groupBy("value").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
-        left, rows = sizes.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.sum("n")).first()
-        if not left:
+        sizes = own.groupBy("value").agg(F.count("*").alias("n"))
+        dealt, rows = sizes.agg(F.sum(F.col("n") * F.ceil(F.col("n") / BLOCK)), F.sum("n")).first()
+        if not dealt:
             return roots
-        # Leaders pay only while they close most pairs; the others are then taken one by one.
-        last, before = left <= 2 * LEADERS * rows or left > before / 2, left
-        other = own.toDF("value", "other", "other_root")
-        if not last:
-            # Each turn draws other leaders.
-            drawn = [F.min_by("node", F.xxhash64("node", F.lit(LEADERS * turn + i))) for i in range(LEADERS)]
-            leaders = own.groupBy("value").agg(F.array_distinct(F.array(*drawn)).alias("node"))
-            other = leaders.select("value", F.explode("node").alias("node")).join(own, ["value", "node"])
-            other = other.toDF("value", "other", "other_root")
-        pairs = own.join(other, "value").where("root <> other_root")
+        # Leaders pay only while lists are very long and most of them close.
+        if dealt <= 2 * LEADERS * rows or dealt > before / 2:
+            found = block_links(spark, docs, own, nodes, words, percent)
+            return stored(spark, components(spark, found if links is None else links.union(found)), "groups")
+        before = dealt
+        # Each turn draws other leaders.
+        drawn = [F.min_by("node", F.xxhash64("node", F.lit(LEADERS * turn + i))) for i in range(LEADERS)]
+        leaders = own.groupBy("value").agg(F.array_distinct(F.array(*drawn)).alias("node"))
+        other = leaders.select("value", F.explode("node").alias("node")).join(own, ["value", "node"])
+        pairs = own.join(other.toDF("value", "other", "other_root"), "value").where("root <> other_root")
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         pairs = stored(spark, pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = pairs if tried is None else tried.union(pairs)
@@ -196,8 +315,6 @@ def linked_groups(spark: SparkSession, docs: DataFrame, nodes: DataFrame, words:
         found = stored(spark, confirmed(likely, sets, percent), "links")
         links = found if links is None else links.union(found)
         roots = stored(spark, components(spark, links), "groups")
-        if last:
-            return roots
         turn += 1
 
 
