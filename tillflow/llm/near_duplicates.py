@@ -15,7 +15,8 @@ already connect needs no more comparisons.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations
 from math import log
 
 import numpy as np
@@ -32,8 +33,9 @@ SKETCH = 64
 # Two sets of similarity 0.8 share fewer of 64 retained values about once in 50 million times.
 SHARED = 32
 LEADERS = 4
-BLOCK = 128  # documents
+BLOCK = 1024  # documents
 BLOCK_NUMBERS = 4 << 20
+SLOTS = 4096
 
 
 class ShingleSets:
@@ -181,7 +183,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if start == end:
                 continue
             if rest and keys[start] != last:
-                yield pa.concat_batches(rest)
+                yield pa.concat_batches(rest) if len(rest) > 1 else rest[0]
                 rest = []
             rest.append(batch.slice(start, end - start))
             last = keys[start]
@@ -189,17 +191,14 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(rest)
 
 
-def _may_match(first: np.ndarray, second: np.ndarray, sizes: tuple[int, int], percent: int) -> bool:
-    """Whether sizes and the sketch of the union allow ``percent`` of the union in common."""
-    small, large = min(sizes), max(sizes)
-    if 100 * small < percent * large:
-        return False
+def _may_match(first: np.ndarray, second: np.ndarray, largest: int, percent: int) -> bool:
+    """Whether the sketch of the union allows ``percent`` of the union in common."""
     union = np.concatenate([first[:SKETCH], second[:SKETCH]])
     union.sort()
     same = union[1:] == union[:-1]
     rank = np.arange(2, len(union) + 1) - np.cumsum(same)
     common = np.count_nonzero(same & (rank <= SKETCH))
-    return common >= (-(-large * percent // 100) if large <= SKETCH else SHARED)
+    return common >= (-(-largest * percent // 100) if largest <= SKETCH else SHARED)
 
 
 def _match(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
@@ -209,23 +208,39 @@ def _match(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(union) - common)
 
 
-def _candidates(rows: pa.RecordBatch, numbers: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of rows of two blocks that may match and meet in no list of a smaller value."""
+def _overlaps(numbers: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """All pairs whose sketches share enough values, and a few others."""
+    if len(numbers) <= 4:
+        yield from combinations(range(len(numbers)), 2)
+        return
+    sizes = np.array([min(len(own), SKETCH) for own in numbers])
+    _, codes = np.unique(np.concatenate([own[:SKETCH] for own in numbers]), return_inverse=True)
+    # Values that meet in a slot can only add to a pair's count.
+    places = np.repeat(np.arange(len(numbers)), sizes) * SLOTS + codes % SLOTS
+    held = np.bincount(places, minlength=len(numbers) * SLOTS).reshape(-1, SLOTS).astype(np.float32)
+    # Three quarters of a small set, or as many values as two long sketches share.
+    near = held @ held.T >= np.minimum(SHARED, np.ceil(sizes * 0.75))[:, None]
+    for i, row in enumerate(near):
+        for j in (np.flatnonzero(row[i + 1 :]) + i + 1).tolist():
+            yield i, j
+
+
+def _candidates(
+    rows: pa.RecordBatch, numbers: list[np.ndarray], percent: int, settled: Callable[[int, int], bool]
+) -> Iterator[tuple[int, int, int]]:
+    """Pairs of rows of two blocks that meet in no list of a smaller value, and their larger size.
+
+    Leaves out those of one group, of too different sizes or already ``settled``.
+    """
     names = ("value", "root", "block", "inside", "n_shingles")
     values, roots, block, inside, sizes = (rows.column(name).to_pylist() for name in names)
     lists = [frozenset(own) for own in rows.column("lists").to_pylist()]
-    _, codes = np.unique(np.concatenate([own[:SKETCH] for own in numbers]), return_inverse=True)
-    held = np.zeros((len(numbers), codes.max() + 1), np.float32)
-    held[np.repeat(np.arange(len(numbers)), [min(len(own), SKETCH) for own in numbers]), codes] = 1
-    # Three quarters of a small set, or as many values as two long sketches share.
-    least = np.minimum(SHARED, np.ceil(held.sum(1) * 0.75))
-    for i, j in np.argwhere(np.triu(held @ held.T >= least[:, None], 1)).tolist():
-        if roots[i] == roots[j] or not (inside[i] or block[i] != block[j]):
+    for i, j in _overlaps(numbers):
+        if settled(i, j) or roots[i] == roots[j] or not (inside[i] or block[i] != block[j]):
             continue
-        if min(lists[i] & lists[j], default=None) != values[i]:
-            continue
-        if _may_match(numbers[i], numbers[j], (sizes[i], sizes[j]), percent):
-            yield i, j
+        small, large = sorted((sizes[i], sizes[j]))
+        if 100 * small >= percent * large and min(lists[i] & lists[j], default=None) == values[i]:
+            yield i, j, large
 
 
 def block_pairs(own: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -255,20 +270,24 @@ def block_links(spark: SparkSession, docs: DataFrame, own: DataFrame, nodes: Dat
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(batches):
-            if rows.num_rows > 1:
-                found = {at for pair in _candidates(rows, _arrays(rows.column("numbers")), percent) for at in pair}
-                if found:
-                    yield rows.select(range(rows.num_columns - 1)).take(pa.array(sorted(found)))
+            if rows.num_rows == 1:
+                continue
+            numbers, found = _arrays(rows.column("numbers")), set()
+            for i, j, largest in _candidates(rows, numbers, percent, lambda i, j: i in found and j in found):
+                if _may_match(numbers[i], numbers[j], largest, percent):
+                    found |= {i, j}
+            if found:
+                yield rows.select(range(rows.num_columns - 1)).take(pa.array(sorted(found)))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(batches):
             numbers, names, links = _arrays(rows.column("numbers")), rows.column("node"), []
             group = list(range(rows.num_rows))
-            for i, j in _candidates(rows, numbers, percent):
-                if group[i] != group[j] and _match(numbers[i], numbers[j], percent):
+            for i, j, _ in _candidates(rows, numbers, percent, lambda i, j: group[i] == group[j]):
+                if _match(numbers[i], numbers[j], percent):
                     links.append((i, j))
                     old, new = group[i], group[j]
-                    group = [new if at == old else at for at in group]
+                    group[:] = [new if at == old else at for at in group]
             if links:
                 first, second = zip(*links, strict=True)
                 yield pa.RecordBatch.from_arrays([names.take(pa.array(first)), names.take(pa.array(second))], names=["a", "b"])
