@@ -55,6 +55,14 @@ def test_groups_equal_comparing_all_pairs(spark):
         assert kept == {doc_id for doc_id, _, least in own if doc_id == least}
 
 
+def test_groups_do_not_depend_on_list_and_block_sizes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LONG", 8)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rows = made_up(7)
+    found = near_duplicates.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), words=2)
+    assert sorted((row.doc_id, row.n_shingles, row.component_id) for row in found.collect()) == expected(rows, 2)
+
+
 def test_odd_rows_stay_once(spark, docs):
     kept = one_of_each(spark, docs)
     assert kept.columns == docs.columns

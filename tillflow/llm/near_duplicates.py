@@ -9,7 +9,7 @@ Two documents that are similar enough share many retained values, so each needs
 listing only under its rarest few: values that most documents hold never bring
 documents together. Lists are cut into blocks, and one task compares two blocks
 at a time, so a document's data is sent once per block and not once per pair.
-In very long lists all are first compared with a few leaders; what these links
+In long lists all are first compared with a few leaders; what these links
 already connect needs no more comparisons.
 """
 
@@ -33,6 +33,7 @@ SKETCH = 64
 # Two sets of similarity 0.8 share fewer of 64 retained values about once in 50 million times.
 SHARED = 32
 LEADERS = 4
+LONG = 128  # documents
 BLOCK = 1024  # documents
 BLOCK_NUMBERS = 4 << 20
 SLOTS = 4096
@@ -157,11 +158,16 @@ def confirmed(likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _grouped(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Lists with each node's present group, without the lists that one group fills."""
+    """Lists with each node's present group, without those that one group fills and those that repeat another."""
     own = lists.withColumn("root", F.col("node")) if roots is None else lists.join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node")
     )
-    open_lists = own.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    # Two hashes of all its nodes stand for a list.
+    content = [F.expr(f"bit_xor(xxhash64(node, {i}))").alias(f"hash_{i}") for i in range(2)]
+    open_lists = own.groupBy("value").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), *content
+    )
+    open_lists = open_lists.where("low <> high").groupBy("n", "hash_0", "hash_1").agg(F.min("value").alias("value"))
     return own.join(open_lists.select("value"), "value")
 
 
@@ -208,39 +214,52 @@ def _match(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(union) - common)
 
 
-def _overlaps(numbers: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """All pairs whose sketches share enough values, and a few others."""
+def _overlaps(numbers: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """For each chosen row, whether its sketch and each other one share enough values; a few more are marked."""
     if len(numbers) <= 4:
-        yield from combinations(range(len(numbers)), 2)
-        return
+        return np.ones((len(chosen), len(numbers)), bool)
     sizes = np.array([min(len(own), SKETCH) for own in numbers])
     _, codes = np.unique(np.concatenate([own[:SKETCH] for own in numbers]), return_inverse=True)
     # Values that meet in a slot can only add to a pair's count.
     places = np.repeat(np.arange(len(numbers)), sizes) * SLOTS + codes % SLOTS
     held = np.bincount(places, minlength=len(numbers) * SLOTS).reshape(-1, SLOTS).astype(np.float32)
     # Three quarters of a small set, or as many values as two long sketches share.
-    near = held @ held.T >= np.minimum(SHARED, np.ceil(sizes * 0.75))[:, None]
-    for i, row in enumerate(near):
-        for j in (np.flatnonzero(row[i + 1 :]) + i + 1).tolist():
-            yield i, j
+    return held[chosen] @ held.T >= np.minimum(SHARED, np.ceil(sizes * 0.75))[chosen, None]
+
+
+def _met_before(lists: pa.ListArray, value: int) -> Callable[[int], np.ndarray]:
+    """Tells which rows are with a given row in a list of a smaller value."""
+    values, rows = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    rows, (_, codes) = rows[values < value], np.unique(values[values < value], return_inverse=True)
+    members = np.split(rows[np.argsort(codes, kind="stable")], np.cumsum(np.bincount(codes))[:-1])
+    starts = np.searchsorted(rows, np.arange(len(lists) + 1))
+    return lambda row: np.concatenate([rows[:0], *[members[code] for code in codes[starts[row] : starts[row + 1]]]])
 
 
 def _candidates(
-    rows: pa.RecordBatch, numbers: list[np.ndarray], percent: int, settled: Callable[[int, int], bool]
+    rows: pa.RecordBatch, numbers: list[np.ndarray], percent: int, settled: Callable[[int, np.ndarray], np.ndarray]
 ) -> Iterator[tuple[int, int, int]]:
     """Pairs of rows of two blocks that meet in no list of a smaller value, and their larger size.
 
     Leaves out those of one group, of too different sizes or already ``settled``.
     """
-    names = ("value", "root", "block", "inside", "n_shingles")
-    values, roots, block, inside, sizes = (rows.column(name).to_pylist() for name in names)
-    lists = [frozenset(own) for own in rows.column("lists").to_pylist()]
-    for i, j in _overlaps(numbers):
-        if settled(i, j) or roots[i] == roots[j] or not (inside[i] or block[i] != block[j]):
-            continue
-        small, large = sorted((sizes[i], sizes[j]))
-        if 100 * small >= percent * large and min(lists[i] & lists[j], default=None) == values[i]:
-            yield i, j, large
+    groups = rows.column("root").dictionary_encode().indices.to_numpy()
+    block, sizes = rows.column("block").to_numpy(), rows.column("n_shingles").to_numpy()
+    inside, everyone = rows.column("inside")[0].as_py(), np.arange(len(groups))
+    met_before = _met_before(rows.column("lists"), rows.column("value")[0].as_py())
+    # Every pair of different groups has a row outside the largest one.
+    largest = groups == np.bincount(groups).argmax()
+    outside = np.flatnonzero(~largest)
+    for i, open_to in zip(outside.tolist(), _overlaps(numbers, outside), strict=True):
+        open_to &= (groups != groups[i]) & (largest | (everyone > i)) & ~settled(i, everyone)
+        open_to &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+        if not inside:
+            open_to &= block != block[i]
+        if open_to.any():
+            open_to[met_before(i)] = False
+        for j in np.flatnonzero(open_to).tolist():
+            if not settled(i, j):
+                yield i, j, max(sizes[i], sizes[j])
 
 
 def block_pairs(own: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -272,22 +291,21 @@ def block_links(spark: SparkSession, docs: DataFrame, own: DataFrame, nodes: Dat
         for rows in _runs(batches):
             if rows.num_rows == 1:
                 continue
-            numbers, found = _arrays(rows.column("numbers")), set()
-            for i, j, largest in _candidates(rows, numbers, percent, lambda i, j: i in found and j in found):
+            numbers, found = _arrays(rows.column("numbers")), np.zeros(rows.num_rows, bool)
+            for i, j, largest in _candidates(rows, numbers, percent, lambda i, j: found[i] & found[j]):
                 if _may_match(numbers[i], numbers[j], largest, percent):
-                    found |= {i, j}
-            if found:
-                yield rows.select(range(rows.num_columns - 1)).take(pa.array(sorted(found)))
+                    found[[i, j]] = True
+            if found.any():
+                yield rows.select(range(rows.num_columns - 1)).filter(pa.array(found))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(batches):
             numbers, names, links = _arrays(rows.column("numbers")), rows.column("node"), []
-            group = list(range(rows.num_rows))
+            group = np.arange(rows.num_rows)
             for i, j, _ in _candidates(rows, numbers, percent, lambda i, j: group[i] == group[j]):
                 if _match(numbers[i], numbers[j], percent):
                     links.append((i, j))
-                    old, new = group[i], group[j]
-                    group[:] = [new if at == old else at for at in group]
+                    group[group == group[i]] = group[j]
             if links:
                 first, second = zip(*links, strict=True)
                 yield pa.RecordBatch.from_arrays([names.take(pa.array(first)), names.take(pa.array(second))], names=["a", "b"])
@@ -304,37 +322,33 @@ def block_links(spark: SparkSession, docs: DataFrame, own: DataFrame, nodes: Dat
     return stored(spark, together(full).mapInArrow(link, "a binary, b binary"), "links")
 
 
-def linked_groups(spark: SparkSession, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame | None:
+def leader_links(spark: SparkSession, docs: DataFrame, own: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) of the nodes in long lists with a few leaders of their list.
+
+    Lists of much the same nodes mostly draw the same leaders, so they add few pairs.
+    """
+    long_lists = own.groupBy("value").agg(
+        F.count("*").alias("n"),
+        F.array_distinct(F.array(*[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(LEADERS)])).alias("leaders"),
+    )
+    leaders = long_lists.where(F.col("n") > LONG).select("value", F.explode("leaders").alias("other"))
+    pairs = own.join(leaders, "value").where("node <> other")
+    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    likely = stored(spark, likely_pairs(pairs, nodes, percent), "likely-pairs")
+    # Only texts that a likely pair names are read again and turned into full sets.
+    named = nodes.join(likely.select("a").union(likely.select("b")).distinct().toDF("node"), "node", "left_semi")
+    sets = stored(spark, shingle_sets(docs, named, words), "shingle-sets")
+    return stored(spark, confirmed(likely, sets, percent), "links")
+
+
+def linked_groups(spark: SparkSession, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """node, root for every node that is linked with another."""
     lists = stored(spark, rare_lists(nodes, percent), "rare-lists")
-    links, tried, roots, turn, before = None, None, None, 0, float("inf")
-    while True:
-        own = stored(spark, _grouped(lists, roots), "open-lists")
-        sizes = own.groupBy("value").agg(F.count("*").alias("n"))
-        dealt, rows = sizes.agg(F.sum(F.col("n") * F.ceil(F.col("n") / BLOCK)), F.sum("n")).first()
-        if not dealt:
-            return roots
-        # Leaders pay only while lists are very long and most of them close.
-        if dealt <= 2 * LEADERS * rows or dealt > before / 2:
-            found = block_links(spark, docs, own, nodes, words, percent)
-            return stored(spark, components(spark, found if links is None else links.union(found)), "groups")
-        before = dealt
-        # Each turn draws other leaders.
-        drawn = [F.min_by("node", F.xxhash64("node", F.lit(LEADERS * turn + i))) for i in range(LEADERS)]
-        leaders = own.groupBy("value").agg(F.array_distinct(F.array(*drawn)).alias("node"))
-        other = leaders.select("value", F.explode("node").alias("node")).join(own, ["value", "node"])
-        pairs = own.join(other.toDF("value", "other", "other_root"), "value").where("root <> other_root")
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        pairs = stored(spark, pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        tried = pairs if tried is None else tried.union(pairs)
-        likely = stored(spark, likely_pairs(pairs, nodes, percent), "likely-pairs")
-        # Only texts that a likely pair names are read again and turned into full sets.
-        named = nodes.join(likely.select("a").union(likely.select("b")).distinct().toDF("node"), "node", "left_semi")
-        sets = stored(spark, shingle_sets(docs, named, words), "shingle-sets")
-        found = stored(spark, confirmed(likely, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        roots = stored(spark, components(spark, links), "groups")
-        turn += 1
+    own = stored(spark, _grouped(lists, None), "open-lists")
+    links = leader_links(spark, docs, own, nodes, words, percent)
+    if not links.isEmpty():
+        own = stored(spark, _grouped(lists, components(spark, links)), "open-lists")
+    return components(spark, links.union(block_links(spark, docs, own, nodes, words, percent)))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -352,11 +366,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
         F.first("sketch").alias("sketch"),
     )
     roots = linked_groups(spark, docs, stored(spark, nodes, "sets"), words, percent)
-    grouped = own.withColumn("root", F.col("set_key"))
-    if roots is not None:
-        grouped = own.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-            "root", F.coalesce("root", "set_key")
-        )
+    grouped = own.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "root", F.coalesce("root", "set_key")
+    )
     first = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(first, "root", "left").select(
         "doc_id",
