@@ -6,7 +6,8 @@ result as a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators import joins, rollups
 from tillflow.session import work_dir
@@ -22,6 +23,19 @@ def completed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.join_within(tables.baskets(spark, tables_dir), tables.payments(spark, tables_dir), "7 days")
 
 
+def sold_items(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Completed sales whose items hold only the named fields, read as such; the other fields are null."""
+    baskets = tables.baskets(spark, tables_dir)
+    held = F.arrays_zip(*[F.col(f"basket_items.{name}").alias(name) for name in fields])
+
+    def item(row: Column) -> Column:
+        types = baskets.schema["basket_items"].dataType.elementType
+        return F.struct(*[(row[f.name] if f.name in fields else F.lit(None).cast(f.dataType)).alias(f.name) for f in types])
+
+    narrow = baskets.withColumn("basket_items", F.transform(held, item))
+    return joins.join_within(narrow, tables.payments(spark, tables_dir), "7 days")
+
+
 def completed_sales_paid_within_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales paid in a later whole second than the sale and less than an hour after it."""
     return joins.join_paid_within(tables.baskets(spark, tables_dir), tables.payments(spark, tables_dir), "1 hour")
@@ -94,27 +108,27 @@ def terminal_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def brand_sales_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sold lines per brand per hour of sale time."""
-    return rollups.brand_sales(completed_sales(spark, tables_dir), "1 hour")
+    return rollups.brand_sales(sold_items(spark, tables_dir, "brand", "price", "quantity"), "1 hour")
 
 
 def brand_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sold lines per brand per local day."""
-    return rollups.brand_sales(completed_sales(spark, tables_dir), "1 day", STORE_UTC_OFFSET)
+    return rollups.brand_sales(sold_items(spark, tables_dir, "brand", "price", "quantity"), "1 day", STORE_UTC_OFFSET)
 
 
 def product_sales_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sold lines per product per hour of sale time."""
-    return rollups.product_sales(completed_sales(spark, tables_dir), "1 hour")
+    return rollups.product_sales(sold_items(spark, tables_dir, "id", "name", "price", "quantity"), "1 hour")
 
 
 def product_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sold lines per product per local day."""
-    return rollups.product_sales(completed_sales(spark, tables_dir), "1 day", STORE_UTC_OFFSET)
+    return rollups.product_sales(sold_items(spark, tables_dir, "id", "name", "price", "quantity"), "1 day", STORE_UTC_OFFSET)
 
 
 def category_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sold lines per product category per local day: shelf planning across stores."""
-    return rollups.category_sales(completed_sales(spark, tables_dir), "1 day", STORE_UTC_OFFSET)
+    return rollups.category_sales(sold_items(spark, tables_dir, "category", "price", "quantity"), "1 day", STORE_UTC_OFFSET)
 
 
 def store_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
