@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from tillflow.operators import joins
+from tillflow.plans import sales
 from tillflow.schemas import BASKET_RECORD, PAYMENT_RECORD
 
 SALE = dt.datetime(2026, 3, 2, 10, 0, 0, 100000)
@@ -80,3 +81,9 @@ def test_flagship_reads_only_the_columns_it_needs(spark, small_dir):
     assert payments.startswith("invoice_number:string,record_ts:timestamp>")
     assert "basket_items" not in baskets and "clerk" not in baskets and "sale_datetime_ltz" not in baskets
     assert "PushedFilters: [IsNotNull(invoice_number), IsNotNull(record_ts)]" in plan
+
+
+def test_brand_sales_read_only_the_item_fields_they_sum(spark, small_dir, capsys):
+    sales.brand_sales_daily(spark, small_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "basket_items:array<struct<brand:string,price:double,quantity:int>>" in plan
