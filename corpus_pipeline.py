@@ -1,7 +1,7 @@
 """Prepare a document corpus for training a language model.
 
-Toxic documents go, then lines that many documents share, then all but one of
-each group of near-duplicates; personal data is masked, and what is left is
+Toxic documents go, then repeats of lines that many documents share, then all but
+one of each group of near-duplicates; personal data is masked, and what is left is
 packed into token sequences. Each stage writes its result for the next.
 """
 
@@ -27,9 +27,12 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; ones left empty by that go."""
+    """Documents with each line that ten or more share left only in the first; ones left empty by that go.
+
+    So one full copy of a text that many documents repeat stays.
+    """
     names = docs.columns
-    left = drop_repeated_lines(docs, LineIndex.build(spark, docs, min_docs=10))
+    left = drop_repeated_lines(docs, LineIndex.build(spark, docs, min_docs=10), keep_first=True)
     left = left.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(" \n\t\r")) != ""))
     return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*names)
 

@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillflow.llm.line_dedup import BLANKS, CuckooFilter, LineIndex, drop_repeated_lines
 
 
@@ -64,3 +65,17 @@ def test_odd_rows(spark, docs):
     assert found(dropped) == expected(texts, texts, 2)
     assert {"key", "ids"} <= set(dropped.columns)
     assert drop_repeated_lines(docs.limit(0), LineIndex.build(spark, docs.limit(0))).count() == 0
+
+
+def test_one_full_copy_of_a_repeated_text_stays(spark):
+    copy, near = "one\ntwo\n\nthree", "four\nfive"
+    rows = [(i, copy) for i in range(5, 30)] + [(i, f"{near}\nown {i}") for i in range(40, 60)]
+    rows += [(None, copy), (None, "no id"), *[(None, "only without id")] * 12, (5, "TWO \nother")]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, n_chars int").repartition(3)
+    left = [(row.doc_id, row.text) for row in corpus_pipeline.line_dedup(spark, docs, "").collect()]
+    assert all(len(text) for _, text in left)
+    lines = Counter(line_key(line) for _, text in set(left) for line in text.split("\n") if line)
+    assert set(lines.values()) == {1}
+    assert set(lines) == {line_key(line) for _, text in rows for line in text.split("\n") if line}
+    assert (40, f"{near}\nown 40") in left and (41, "own 41") in left
+    assert {doc_id for doc_id, text in left if "one" in text.split("\n")} == {5}

@@ -178,36 +178,57 @@ class LineIndex:
         return maybe.join(self.table.where(F.col("refs") >= self.rule["min_docs"]), "key", "left_semi")
 
 
-def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
+def _with_first_holders(dropped: DataFrame) -> DataFrame:
+    """Adds kept_keys: the keys that no text of a smaller first_id holds. Null ids come last."""
+    holder = F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "text_key")
+    first = dropped.select(F.explode("dropped_keys").alias("key"), holder.alias("holder"))
+    first = first.groupBy("key").agg(F.min("holder").alias("holder"))
+    kept = first.groupBy(F.col("holder.text_key").alias("text_key")).agg(F.collect_set("key").alias("kept_keys"))
+    return dropped.join(kept, "text_key", "left")
+
+
+def drop_repeated_lines(docs: DataFrame, index: LineIndex, keep_first: bool = False) -> DataFrame:
     """``docs`` with the frequent lines of each ``text`` gone; adds n_lines (before) and n_dropped.
 
     The other lines stay as they are, joined by newlines; where none is left the
     text is empty. A null text counts as one empty line. Other columns pass
-    through, except ones named like the new ones.
+    through, except ones named like the new ones. With ``keep_first`` each
+    frequent line stays in the document of the smallest doc_id that holds it.
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.withColumn("text", text)
     keys = docs.select(
+        *([F.col("doc_id").alias("first_id")] if keep_first else []),
         F.unhex(F.md5("text")).alias("text_key"),
         F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("key"),
     )
     repeated = index.repeated(keys.select("key").distinct())
     # What a text loses depends on the text alone, so equal texts share one row here.
-    dropped = keys.join(repeated, "key").groupBy("text_key").agg(F.collect_set("key").alias("dropped_keys"))
+    dropped = keys.join(repeated, "key").groupBy("text_key")
+    if keep_first:
+        dropped = dropped.agg(F.collect_set("key").alias("dropped_keys"), F.min("first_id").alias("first_id"))
+        dropped = _with_first_holders(stored(index.spark, dropped, "repeated-lines"))
+    else:
+        dropped = dropped.agg(F.collect_set("key").alias("dropped_keys"))
     matched = docs.withColumn("text_key", F.unhex(F.md5("text"))).join(dropped, "text_key", "left").drop("text_key")
+    sources = ["text", "dropped_keys"]
+    if keep_first:
+        own = F.when(F.col("doc_id").eqNullSafe(F.col("first_id")), F.col("kept_keys"))
+        matched = matched.withColumn("kept_keys", own).drop("first_id")
+        sources.append("kept_keys")
 
     def prepare():
         blanks = BLANKS.encode()
 
-        def compute(texts: list[str], drops: list) -> list[pa.Array]:
+        def compute(texts: list[str], drops: list, keeps: list | None = None) -> list[pa.Array]:
             kept, before, gone = [], [], []
-            for value, drop in zip(texts, drops, strict=True):
+            for value, drop, keep in zip(texts, drops, keeps or [None] * len(texts), strict=True):
                 if drop is None:
                     kept.append(value)
                     before.append(value.count("\n") + 1)
                     gone.append(0)
                     continue
-                lines, drop = value.split("\n"), set(drop)
+                lines, drop = value.split("\n"), set(drop).difference(keep or ())
                 left = [x for x in lines if md5(x.encode().strip(blanks).lower()).digest() not in drop]
                 kept.append("\n".join(left))
                 before.append(len(lines))
@@ -218,4 +239,4 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
 
     fields = [T.StructField("text", T.StringType())]
     fields += [T.StructField(name, T.LongType()) for name in ("n_lines", "n_dropped")]
-    return add_columns(matched, ["text", "dropped_keys"], fields, prepare).drop("dropped_keys")
+    return add_columns(matched, sources, fields, prepare).drop(*sources[1:])
