@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tillflow.llm import line_dedup
 from tillflow.llm.line_dedup import BLANKS, CuckooFilter, LineIndex, drop_repeated_lines
 
 
@@ -79,3 +80,17 @@ def test_one_full_copy_of_a_repeated_text_stays(spark):
     assert set(lines) == {line_key(line) for _, text in rows for line in text.split("\n") if line}
     assert (40, f"{near}\nown 40") in left and (41, "own 41") in left
     assert {doc_id for doc_id, text in left if "one" in text.split("\n")} == {5}
+
+
+def test_keys_are_looked_up_in_bounded_groups(spark, monkeypatch):
+    texts = [text for _, text in made_up(2_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    index, numbers = LineIndex.build(spark, docs, min_docs=10), line_dedup._numbers
+
+    def bounded(keys):
+        assert len(keys) < 200
+        return numbers(keys)
+
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 100)
+    monkeypatch.setattr(line_dedup, "_numbers", bounded)
+    assert found(drop_repeated_lines(docs, index)) == expected(texts, texts, 10)

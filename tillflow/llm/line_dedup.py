@@ -172,9 +172,13 @@ class LineIndex:
             own = CuckooFilter(np.frombuffer(filters["slots"].iloc[0], np.uint16).reshape(-1, 4))
             return rows.loc[own.contains(_numbers(rows["key"])), ["key"]]
 
-        # Keys are distinct and dealt evenly; parts keep each group as small as a filter's share of keys.
-        sharded = keys.select("key", _shard(self.shards)).groupBy("shard")
-        maybe = sharded.cogroup(self.filters.groupBy("shard")).applyInPandas(look_up, "key binary")
+        # A shard's keys are looked up in parts of about SHARD_KEYS; its filter goes to each of them.
+        keys = stored(self.spark, keys, "line-keys")
+        parts = 1 + keys.count() // (self.shards * SHARD_KEYS)
+        part = F.pmod(F.xxhash64("key", F.lit(parts)), F.lit(parts)).alias("part")
+        sharded = keys.select("key", _shard(self.shards), part).groupBy("shard", "part")
+        filters = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+        maybe = sharded.cogroup(filters.groupBy("shard", "part")).applyInPandas(look_up, "key binary")
         return maybe.join(self.table.where(F.col("refs") >= self.rule["min_docs"]), "key", "left_semi")
 
 
