@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tillflow.llm import near_duplicates
 from tillflow.llm.components import components
 from tillflow.llm.near_duplicates import ShingleSets, one_of_each
@@ -82,3 +84,17 @@ def test_short_texts_are_one_shingle():
     assert len(ShingleSets(5).of("a b")) == 1
     assert len(ShingleSets(2).of("a b a b")) == 2
     assert len(ShingleSets(2).of(None)) == 0
+
+
+def test_short_texts_that_are_just_similar_enough_are_linked(spark):
+    """Pairs of 64 and 53 words with 52 in common: four fifths of their union."""
+    rows = []
+    for i in range(0, 60, 2):
+        words = [f"w{i}x{j}" for j in range(65)]
+        rows += [(i, " ".join(words[:64])), (i + 1, " ".join(words[12:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(spark, docs, words=1)
+    assert sorted((row.doc_id, row.n_shingles, row.component_id) for row in found.collect()) == expected(rows, 1)
+    nodes = near_duplicates.signatures(docs, 1).withColumnRenamed("doc_id", "node")
+    pairs = spark.range(0, 60, 2).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert near_duplicates.likely_pairs(pairs, nodes, 80).count() == 30

@@ -138,9 +138,12 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n_shingles").alias(f"n_{side}")
         )
         pairs = pairs.join(own, side)
-    least = F.when(F.greatest("n_a", "n_b") <= SKETCH, F.ceil(F.greatest("n_a", "n_b") * percent / 100))
     likely = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    return likely.where(_estimate() >= F.coalesce(least, F.lit(SHARED))).select("a", "b")
+    # Sketches of small sets are the full sets.
+    common = F.size(F.array_intersect("sketch_a", "sketch_b"))
+    similar = 100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)
+    small = F.greatest("n_a", "n_b") <= SKETCH
+    return likely.where(F.when(small, similar).otherwise(_estimate() >= SHARED)).select("a", "b")
 
 
 def confirmed(likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -198,13 +201,14 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _may_match(first: np.ndarray, second: np.ndarray, largest: int, percent: int) -> bool:
-    """Whether the sketch of the union allows ``percent`` of the union in common."""
+    """Whether the sketch of the union allows ``percent`` of the union in common; exact for small sets."""
+    if largest <= SKETCH:
+        return _match(first, second, percent)
     union = np.concatenate([first[:SKETCH], second[:SKETCH]])
     union.sort()
     same = union[1:] == union[:-1]
     rank = np.arange(2, len(union) + 1) - np.cumsum(same)
-    common = np.count_nonzero(same & (rank <= SKETCH))
-    return common >= (-(-largest * percent // 100) if largest <= SKETCH else SHARED)
+    return np.count_nonzero(same & (rank <= SKETCH)) >= SHARED
 
 
 def _match(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
