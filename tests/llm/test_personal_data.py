@@ -88,3 +88,21 @@ def test_spans_are_added_and_masked(spark, docs):
     masked = personal_data.mask_personal_data(docs)
     assert (masked.columns, masked.count()) == (docs.columns, docs.count())
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_nothing_is_added_where_no_text_holds_personal_data(spark):
+    draw, words = random.Random(0), "the clerk sold at till dot 12 @ 4711 order - 3 x 2027-01-09 18:30 item #4 ---- B2 {id:1}".split()
+    texts = [" ".join(draw.choice(words) for _ in range(30)) for _ in range(600)]
+    texts = [text for text in texts if not base_spans(text)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [row for row in personal_data.find_personal_data(table).collect() if row.spans] == []
+
+
+def test_rare_kinds_are_learnt(spark, monkeypatch):
+    texts = made_up(500)
+    table = spark.createDataFrame([(text,) for text in texts[:4] + texts[4::5]], "text string")
+    learnt = []
+    monkeypatch.setattr(personal_data, "train_tagger", learnt.extend)
+    personal_data.find_personal_data(table, max_texts=3)
+    assert {kind for text in learnt for _, kind, _ in base_spans(text)} == set(range(len(KINDS)))
+    assert len(learnt) <= 7

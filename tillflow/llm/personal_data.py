@@ -2,18 +2,19 @@
 
 The patterns find well-formed e-mail and IP addresses, card and phone numbers.
 The tagger learns from the spans that the patterns label in a bounded sample of
-texts, also in made-up spellings that no pattern covers, such as ``name at host
+texts, in which rare kinds have a place too, also in made-up spellings that no pattern covers, such as ``name at host
 dot com`` or a phone number without its plus; it only adds spans.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,9 +90,11 @@ def _respelled(kind: int, value: str, draw: np.random.Generator) -> str:
     return value
 
 
-def train_tagger(texts: list[str], window: int = 64, n: int = 6_000, steps: int = 500, seed: int = 0) -> SpanTagger:
+def train_tagger(texts: list[str], window: int = 64, n: int = 6_000, steps: int = 500, seed: int = 0) -> SpanTagger | None:
     """A tagger for the four kinds, from texts and the spans that the patterns label in them.
 
+    None where the texts hold no span or nothing else: there is nothing to learn from.
+
     A third of the ``n`` windows hold a labelled span, spelled anew; the others
     are plain text, half of them around digits that are no personal data.
     """
@@ -104,10 +107,10 @@ def train_tagger(texts: list[str], window: int = 64, n: int = 6_000, steps: int
         clean = [text] if not own else [text[: own[0][0]], text[free:]]
         plain += [part for part in clean if part]
         odd += [part[max(0, m.start() - 30) : m.end() + 30] for part in clean for m in re.finditer(r"\S*[0-9@]\S*", part)]
-    tagger = SpanTagger(len(KINDS), seed)
     held = [kind for kind in range(len(KINDS)) if spans[kind]]
     if not plain or not held:
-        return tagger
+        return None
+    tagger = SpanTagger(len(KINDS), seed)
     classes, tags = np.zeros((n, window), np.int16), np.zeros((n, window), np.int64)
     for row in range(n):
         text = plain[draw.integers(len(plain))]
@@ -148,21 +151,48 @@ def added_spans(text: str, tags: np.ndarray, base: list[Span], least: int = 7) -
     return found
 
 
+def _texts_with(texts: DataFrame, kinds: list[int], most: int) -> DataFrame:
+    """Up to ``most`` texts that hold a pattern span, for each of the kinds."""
+
+    def prepare():
+        def compute(own: list[str]) -> list[pa.Array]:
+            held = [sorted({kind for _, kind, _ in base_spans(text)}.intersection(kinds)) for text in own]
+            return [pa.array(held, pa.list_(pa.int32()))]
+
+        return compute
+
+    held = add_columns(texts, ["text"], [T.StructField("kinds", T.ArrayType(T.IntegerType()))], prepare)
+    held = held.select("text", F.explode("kinds").alias("kind"))
+    order = Window.partitionBy("kind").orderBy(F.xxhash64("text"))
+    return held.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= most).select("text")
+
+
+def training_texts(docs: DataFrame, most: int, least: int = 30) -> list[str]:
+    """``most`` texts drawn by a hash of their content, and more for each kind that fewer than ``least`` of them hold."""
+    texts = docs.where("text is not null").select("text")
+    drawn = [row.text for row in texts.orderBy(F.xxhash64("text")).limit(most).collect()]
+    held = Counter(kind for text in drawn for kind in {kind for _, kind, _ in base_spans(text)})
+    rare = [kind for kind in range(len(KINDS)) if held[kind] < least]
+    if rare and len(drawn) == most:
+        drawn += [row.text for row in _texts_with(texts, rare, least).collect()]
+    return drawn
+
+
 def find_personal_data(docs: DataFrame, max_texts: int = 4_000) -> DataFrame:
     """Add ``base`` and ``spans`` to ``docs``: arrays of kind, start and end in characters.
 
     ``spans`` holds the pattern spans of ``base`` and those that the tagger adds.
-    It learns from at most ``max_texts`` texts, drawn by a hash of their content.
-    Null and empty texts have no spans.
+    It learns from ``max_texts`` texts and a few more with kinds that are rare in
+    these; where no text holds a pattern span, none is added. Null and empty
+    texts have no spans.
     """
-    sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(max_texts)
-    tagger = train_tagger([row.text for row in sample.collect()])
+    tagger = train_tagger(training_texts(docs, max_texts))
 
     def prepare():
         def compute(texts: list) -> list[pa.Array]:
             texts = [text or "" for text in texts]
             base = [base_spans(text) for text in texts]
-            every = [
+            every = base if tagger is None else [
                 sorted(own + added_spans(text, tags, own))
                 for text, tags, own in zip(texts, tagger.tag(texts), base, strict=True)
             ]
