@@ -12,7 +12,7 @@ def vectors(spark):
     made = draw.normal(size=(12, 16))[draw.integers(0, 12, 1_500)] + 0.3 * draw.normal(size=(1_500, 16))
     made[100:160] = made[100]
     rows = [(i, row.tolist(), "x") for i, row in enumerate(made)]
-    none = [None, [], [float("nan")] * 16, [float("inf")] * 16, [None] * 16, [1.0]]
+    none = [None, [], [float("nan")] * 16, [float("inf")] * 16, [None] * 16, [1.0], [1.0] * 17]
     rows += [(2_000 + i, row, "x") for i, row in enumerate(none)]
     return made, spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string").repartition(3)
 

@@ -23,13 +23,14 @@ VECTOR_ROWS, QUERY_ROWS = 8_192, 1_024
 def usable(table: DataFrame, vector: str = "embedding") -> DataFrame:
     """vec_id and vector (doubles) of the rows whose vectors hold only finite numbers.
 
-    Vectors shorter than the longest take no part.
+    Only vectors of the most frequent length take part; of equally frequent lengths the largest counts.
     """
     own = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     own = own.where(F.col("vec_id").isNotNull() & finite & (F.size("vector") > 0))
-    size = own.agg(F.max(F.size("vector"))).first()[0] or 0
-    return own.where(F.size("vector") == size)
+    sizes = own.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"))
+    most = sizes.orderBy(F.desc("n"), F.desc("size")).first()
+    return own.where(F.size("vector") == (most["size"] if most else 0))
 
 
 def query_rows(vectors: DataFrame, every: int) -> DataFrame:
