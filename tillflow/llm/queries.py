@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import (
+    balanced_packing,
     byte_bpe,
     exact_top_k,
     lengths,
@@ -69,6 +70,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def balanced_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document piece in full sequences of 2,048 tokens that cost about the same to train on."""
+    packed = balanced_packing.pack_balanced(spark, _documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 def lines_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each text without the lines that ten documents or more share."""
     docs = _documents(spark, tables_dir)
