@@ -8,69 +8,76 @@ also from another session, it continues where it stopped and writes nothing twic
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.documents import json_document, wire_basket
-from tillflow.functions.epochs import event_time
 from tillflow.operators import rollups
 from tillflow.plans.sales import default_store_id
-from tillflow.schemas import BASKET_COLUMNS, BASKET_RECORD
 from tillflow.session import work_dir
-from tillflow.sinks.collections import write_collection
-from tillflow.sinks.topics import protobuf_records
 from tillflow.sinks.upsert import keyed_records
 from tillflow.sources import tables
 from tillflow.sources.avro import encode_avro
 from tillflow.sources.topics import decode_topic
 from tillflow.streaming import pipeline
-from tillflow.streaming.runner import batch_folder_sink, dropped_by_watermark, read_batches, run_available, write_batch
-
-# Watermark delays, each longer than the longest lag it must bear; a row that comes
-# later still is an error. A sale completes up to seven days after its basket, which
-# itself may be uploaded days late. Staged files of one micro-batch come in any order,
-# so record time lags by as much time as one input file spans.
+from tillflow.streaming.pairs import RULES, stage_pairs
+from tillflow.streaming.runner import (
+    AFTER_STREAM,
+    NEW,
+    Run,
+    batch_folder_sink,
+    dropped_by_watermark,
+    read_batches,
+    run_available,
+    write_batch,
+)
+
+# Watermark delays, each longer than the longest lag it must bear. A sale completes up
+# to seven days after its basket, which itself may be uploaded days late. Staged files of
+# one micro-batch come in any order, so record time lags by as much as one input file spans.
 RECORD_TIME_DELAY = "14 days"
 SALE_TIME_DELAY = "21 days"
-JOIN_DELAY = "1 day"
 
 COMPLETED_SALE_SCHEMA_ID = 44
 STORE_COUNT_SCHEMA_ID = 45
+TERMINAL_KEYS = ["store_id", "terminal_point", "window_start", "window_end"]
 
 _STAGES: dict[tuple, str] = {}
 
 
 @dataclass(frozen=True)
-class Run:
-    """Where a stream job keeps its state, and how many files it takes at a time.
+class Rollup:
+    """Windows over the sales of one join rule: ``ts`` is their clock, ``measure`` counts sales."""
 
-    Without a ``folder`` every call starts anew; without ``max_files`` each call
-    takes all new input as one micro-batch.
-    """
+    name: str
+    rule: str
+    ts: str
+    build: Callable[[DataFrame], DataFrame]
+    measure: str = "sales_per_terminal"
+
+    @property
+    def delay(self) -> str:
+        return RECORD_TIME_DELAY if self.ts == "record_ts" else SALE_TIME_DELAY
 
-    folder: str | None = None
-    max_files: int | None = None
 
-    def path(self, spark: SparkSession, name: str) -> str:
-        return f"{self.folder}/{name}" if self.folder else work_dir(spark, name)
+def _store_counts(name: str, size: str) -> Rollup:
+    return Rollup(name, "within_7_days", "record_ts", lambda s: rollups.store_counts(s, size), "sales_per_store")
 
-    def read(self, spark: SparkSession, schema, path: str) -> DataFrame:
-        """A staged table as a stream; each of its batches is as many files as there are shuffle partitions."""
-        reader = spark.readStream.schema(schema)
-        if self.max_files:
-            files = self.max_files * int(spark.conf.get("spark.sql.shuffle.partitions"))
-            reader = reader.option("maxFilesPerTrigger", str(files))
-        return reader.parquet(path)
 
+def _terminal_totals(name: str, size: str, rule: str = "within_7_days") -> Rollup:
+    return Rollup(name, rule, "sale_ts", lambda s: rollups.terminal_totals(s, size))
 
-NEW = Run()
 
+STORE_COUNTS_5MIN = _store_counts("store-counts-5min", "5 minutes")
+STORE_COUNTS_HOURLY = _store_counts("store-counts-hourly", "1 hour")
+TOTALS_5MIN_PAID_AFTER = _terminal_totals("terminal-totals-5min-paid-after", "5 minutes", "paid_after")
+TOTALS_HOURLY_PAID_AFTER = _terminal_totals("terminal-totals-hourly-paid-after", "1 hour", "paid_after")
 
-def staged_sales(
-    spark: SparkSession, tables_dir: str, rule: str = "within_7_days", run: Run = NEW, delay: str = JOIN_DELAY
-) -> tuple[str, object]:
+
+def staged_sales(spark: SparkSession, tables_dir: str, rule: str = "within_7_days", run: Run = NEW) -> tuple[str, object]:
     """Join the basket and payment streams by ``rule`` into a staged table; returns (path, schema).
 
     The stage is made once per session (or run folder) and input folder, and
@@ -80,150 +87,129 @@ def staged_sales(
     out = _STAGES.get(key) or run.path(spark, f"stage-{rule}")
     baskets = tables.stream_table(spark, tables_dir, "pos_baskets", run.max_files)
     payments = tables.stream_table(spark, tables_dir, "pos_payments", run.max_files)
-    if rule == "within_7_days":
-        joined = pipeline.stream_join_within(baskets, payments, "7 days", delay)
-    elif rule == "paid_after":
-        joined = pipeline.stream_join_paid_after(baskets, payments)
-    elif rule == "paid_within_hour":
-        joined = pipeline.stream_join_paid_within(baskets, payments, delay)
-    else:
-        raise ValueError(f"unknown join rule {rule}")
-    joined = joined.withColumn("sale_ts", event_time("sale_timestamp_epoc"))
-    pipeline.stage(joined, f"{out}/table", f"{out}/checkpoint")
+    staged = stage_pairs(baskets, payments, RULES[rule], out)
     _STAGES[key] = out
-    return f"{out}/table", joined.schema
+    return staged
 
 
-def _publish(spark: SparkSession, path: str, schema, out: str, schema_id: int) -> None:
-    """Stream the staged rows to a topic as framed Avro records."""
-    staged = spark.readStream.schema(schema).parquet(path)
-    topic = batch_folder_sink(f"{out}/topic")
-    ts = F.col("record_ts") if "record_ts" in schema.fieldNames() else F.col("sale_ts")
-    cols = [c for c in schema.fieldNames() if c != "sale_ts"]
-    run_available(staged, f"{out}/topic-checkpoint", lambda b, i: topic(encode_avro(b, schema_id, timestamp=ts, columns=cols), i))
+def _completed(spark: SparkSession, tables_dir: str, rule: str, run: Run, topic: str | None = None) -> DataFrame:
+    """The staged pairs of a rule, also published to a topic as framed Avro records if one is named."""
+    path, schema = staged_sales(spark, tables_dir, rule, run)
+    if topic:
+        out = run.path(spark, topic)
+        ts = F.col("record_ts") if "record_ts" in schema.fieldNames() else F.col("sale_ts")
+        cols = [c for c in schema.fieldNames() if c != "sale_ts"]
+        write = batch_folder_sink(f"{out}/topic")
+        run_available(
+            run.read(spark, schema, path), f"{out}/topic-checkpoint",
+            lambda b, i: write(encode_avro(b, COMPLETED_SALE_SCHEMA_ID, timestamp=ts, columns=cols), i),
+        )
+    return read_batches(spark, path, schema)
 
 
 def stage_completed_sales(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """The staged completed-sale table: pairs within seven days of record time, with ``sale_ts``."""
-    path, schema = staged_sales(spark, tables_dir, "within_7_days", run)
-    return pipeline.read_staged(spark, path, schema)
+    return _completed(spark, tables_dir, "within_7_days", run)
 
 
 def completed_sales_within_7_days(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Completed sales joined as streams within seven days of record time, published to a topic."""
-    path, schema = staged_sales(spark, tables_dir, "within_7_days", run)
-    _publish(spark, path, schema, run.path(spark, "completed-sales-topic"), COMPLETED_SALE_SCHEMA_ID)
-    return pipeline.read_staged(spark, path, schema).drop("sale_ts")
+    return _completed(spark, tables_dir, "within_7_days", run, "completed-sales-topic").drop("sale_ts")
 
 
 def completed_sales_paid_after(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Completed sales paid in a later second, joined as streams and appended to a topic."""
-    path, schema = staged_sales(spark, tables_dir, "paid_after", run)
-    _publish(spark, path, schema, run.path(spark, "paid-after-topic"), COMPLETED_SALE_SCHEMA_ID)
-    return pipeline.read_staged(spark, path, schema).drop("sale_ts")
-
+    return _completed(spark, tables_dir, "paid_after", run, "paid-after-topic").drop("sale_ts")
 
-def completed_sales_paid_within_hour(spark: SparkSession, tables_dir: str, delay: str, run: Run = NEW) -> DataFrame:
-    """Completed sales paid in a later second and within the hour, joined as streams with bounded state.
 
-    ``delay`` is the longest time from a sale to the arrival of its records.
-    """
-    path, schema = staged_sales(spark, tables_dir, "paid_within_hour", run, delay)
-    return pipeline.read_staged(spark, path, schema).drop("sale_ts", "pay_ts")
+def completed_sales_paid_within_hour(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
+    """Completed sales paid in a later second and within the hour, joined as streams."""
+    return _completed(spark, tables_dir, "paid_within_hour", run).drop("sale_ts")
 
 
 def _append_rollup(
-    spark: SparkSession, tables_dir: str, run: Run, rule: str, ts: str, delay: str, build, name: str, extra=None, prefilter=None
-) -> DataFrame:
-    """Every window once: closed ones as the stream emitted them, open ones with what they hold so far."""
-    path, schema = staged_sales(spark, tables_dir, rule, run)
-    out = run.path(spark, name)
-    chosen = prefilter or (lambda sales: sales)
-    rolled = build(chosen(run.read(spark, schema, path)).withWatermark(ts, delay))
-    result = pipeline.run_append_rollup(rolled, out, extra(out) if extra else None, keep_all=True)
-    keys = [c for c in rolled.columns if c in TERMINAL_KEYS]
-    complete = build(chosen(pipeline.read_staged(spark, path, schema)))
-    return pipeline.with_open_windows(read_batches(spark, result, rolled.schema), complete, keys)
-
-
-def _upsert_rollup(
-    spark: SparkSession, tables_dir: str, run: Run, rule: str, ts: str, delay: str, build, keys: list[str], name: str, extra=None
-) -> DataFrame:
-    path, schema = staged_sales(spark, tables_dir, rule, run)
-    out = run.path(spark, name)
-    rolled = build(run.read(spark, schema, path).withWatermark(ts, delay))
-    extra_sinks = extra(out) if extra else None
-    return pipeline.run_upsert_rollup(rolled, out, keys, extra_sinks).select(*rolled.columns)
-
-
-def _store_count_sinks(out: str) -> dict:
-    def topic(batch: DataFrame, batch_id: int) -> None:
-        write_batch(encode_avro(batch, STORE_COUNT_SCHEMA_ID, timestamp=F.col("window_end")), f"{out}/topic", batch_id)
-
-    def collection(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/collection", batch_id, fmt="json")
-
-    return {"topic": topic, "collection": collection}
-
-
-TERMINAL_KEYS = ["store_id", "terminal_point", "window_start", "window_end"]
+    spark: SparkSession, tables_dir: str, run: Run, rollup: Rollup, chosen: Callable[[DataFrame], DataFrame] = lambda s: s
+) -> tuple[DataFrame, str]:
+    """Every window, closed ones as the stream emitted them, and the folder that holds them.
 
+    Windows that are still open are added from the sales since the last closed one. Once
+    input has ended they are stored too.
+    """
+    path, schema = staged_sales(spark, tables_dir, rollup.rule, run)
+    out = run.path(spark, rollup.name)
+    rolled = rollup.build(chosen(run.read(spark, schema, path)).withWatermark(rollup.ts, rollup.delay))
+    result = pipeline.run_append_rollup(rolled, out, keep_all=True)
+    sales = chosen(read_batches(spark, path, schema)).where(F.col(rollup.ts).isNotNull())
+    emitted = read_batches(spark, result, rolled.schema)
+    whole = emitted.unionByName(pipeline.open_windows(emitted, sales, rollup.ts, rollup.build))
+    if run.last:
+        write_batch(pipeline.open_windows(emitted, sales, rollup.ts, rollup.build), result, AFTER_STREAM)
+        whole = read_batches(spark, result, rolled.schema)
+    if run.folder:
+        pipeline.require_all(whole, rollup.measure, sales)
+    return whole, result
+
+
+def _upsert_rollup(spark: SparkSession, tables_dir: str, run: Run, rollup: Rollup, topic: bool = False) -> DataFrame:
+    """The current rows of an upsert table; changed rows also go to a compacted topic if wanted."""
+    path, schema = staged_sales(spark, tables_dir, rollup.rule, run)
+    out = run.path(spark, rollup.name)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(keyed_records(batch, TERMINAL_KEYS, "window_end"), f"{out}/upsert_topic", batch_id)
 
-def _upsert_topic_sink(out: str) -> dict:
-    """Changed roll-up rows as keyed records for a compacted topic, one folder per batch."""
+    rolled = rollup.build(run.read(spark, schema, path).withWatermark(rollup.ts, rollup.delay))
+    sales = read_batches(spark, path, schema).where(F.col(rollup.ts).isNotNull())
+    return pipeline.run_upsert_rollup(
+        rolled, out, TERMINAL_KEYS, rollup.measure, sales, rollup.build, publish if topic else None
+    )
 
-    def topic(batch: DataFrame, batch_id: int) -> None:
-        write_batch(keyed_records(batch, TERMINAL_KEYS, "window_end"), f"{out}/upsert_topic", batch_id)
 
-    return {"topic": topic}
+def _copy(run: Run, source: str, rows: DataFrame, target: str, fmt: str = "parquet", form: Callable = lambda b: b) -> None:
+    """Copy the committed batches of a folder to a topic or collection as they come, each once."""
+    run_available(
+        run.read(rows.sparkSession, rows.schema, source), f"{target}-checkpoint",
+        lambda batch, batch_id: write_batch(form(batch), target, batch_id, fmt=fmt),
+    )
 
 
 def terminal_totals_5min(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Upsert table of 5-minute terminal totals over the staged sales, by sale time."""
-    return _upsert_rollup(
-        spark, tables_dir, run, "within_7_days", "sale_ts", SALE_TIME_DELAY,
-        lambda s: rollups.terminal_totals(s, "5 minutes"), TERMINAL_KEYS, "terminal-totals-5min", _upsert_topic_sink,
-    )
+    return _upsert_rollup(spark, tables_dir, run, _terminal_totals("terminal-totals-5min", "5 minutes"), topic=True)
 
 
 def terminal_totals_hourly(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Upsert table of hourly terminal totals over the staged sales, by sale time."""
-    return _upsert_rollup(
-        spark, tables_dir, run, "within_7_days", "sale_ts", SALE_TIME_DELAY,
-        lambda s: rollups.terminal_totals(s, "1 hour"), TERMINAL_KEYS, "terminal-totals-hourly", _upsert_topic_sink,
-    )
+    return _upsert_rollup(spark, tables_dir, run, _terminal_totals("terminal-totals-hourly", "1 hour"), topic=True)
 
 
 def terminal_totals_5min_paid_after(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """5-minute terminal totals of sales paid in a later second, each window appended once."""
-    return _append_rollup(
-        spark, tables_dir, run, "paid_after", "sale_ts", SALE_TIME_DELAY,
-        lambda s: rollups.terminal_totals(s, "5 minutes"), "terminal-totals-5min-paid-after",
-    )
+    return _append_rollup(spark, tables_dir, run, TOTALS_5MIN_PAID_AFTER)[0]
 
 
 def terminal_totals_hourly_paid_after(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Hourly terminal totals of sales paid in a later second, each window appended once."""
-    return _append_rollup(
-        spark, tables_dir, run, "paid_after", "sale_ts", SALE_TIME_DELAY,
-        lambda s: rollups.terminal_totals(s, "1 hour"), "terminal-totals-hourly-paid-after",
-    )
+    return _append_rollup(spark, tables_dir, run, TOTALS_HOURLY_PAID_AFTER)[0]
+
+
+def _published_store_counts(spark: SparkSession, tables_dir: str, run: Run, rollup: Rollup) -> DataFrame:
+    """Store counts; each window goes to the store-count topic and collection once it is final."""
+    counts, result = _append_rollup(spark, tables_dir, run, rollup)
+    out = run.path(spark, f"{rollup.name}-sinks")
+    _copy(run, result, counts, f"{out}/collection", "json")
+    _copy(run, result, counts, f"{out}/topic", form=lambda b: encode_avro(b, STORE_COUNT_SCHEMA_ID, timestamp=F.col("window_end")))
+    return counts
 
 
 def store_counts_5min(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """5-minute store counts by record time, each window emitted once to topic and collection."""
-    return _append_rollup(
-        spark, tables_dir, run, "within_7_days", "record_ts", RECORD_TIME_DELAY,
-        lambda s: rollups.store_counts(s, "5 minutes"), "store-counts-5min", _store_count_sinks,
-    )
+    return _published_store_counts(spark, tables_dir, run, STORE_COUNTS_5MIN)
 
 
 def store_counts_hourly(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Hourly store counts by record time, each window emitted once to topic and collection."""
-    return _append_rollup(
-        spark, tables_dir, run, "within_7_days", "record_ts", RECORD_TIME_DELAY,
-        lambda s: rollups.store_counts(s, "1 hour"), "store-counts-hourly", _store_count_sinks,
-    )
+    return _published_store_counts(spark, tables_dir, run, STORE_COUNTS_HOURLY)
 
 
 def terminal_counts_5min_one_store(
@@ -231,30 +217,25 @@ def terminal_counts_5min_one_store(
 ) -> DataFrame:
     """5-minute terminal counts of one store by record time, each window emitted once."""
     store_id = store_id if store_id is not None else default_store_id(spark, tables_dir)
+    counts = Rollup(
+        f"terminal-counts-{store_id}", "within_7_days", "record_ts",
+        lambda s: rollups.terminal_counts(s, "5 minutes").withColumn("store_id", F.lit(store_id)),
+    )
+    return _append_rollup(spark, tables_dir, run, counts, lambda s: s.where(F.col("store.id") == F.lit(store_id)))[0]
 
-    def build(s: DataFrame) -> DataFrame:
-        return rollups.terminal_counts(s, "5 minutes").withColumn("store_id", F.lit(store_id))
 
-    return _append_rollup(
-        spark, tables_dir, run, "within_7_days", "record_ts", RECORD_TIME_DELAY, build, "terminal-counts-one-store",
-        prefilter=lambda s: s.where(F.col("store.id") == F.lit(store_id)),
-    )
+def _terminal_counts(name: str) -> Rollup:
+    return Rollup(name, "within_7_days", "record_ts", lambda s: rollups.terminal_counts(s, "1 hour"))
 
 
 def terminal_counts_hourly(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Hourly terminal counts of all stores by record time, each window emitted once."""
-    return _append_rollup(
-        spark, tables_dir, run, "within_7_days", "record_ts", RECORD_TIME_DELAY,
-        lambda s: rollups.terminal_counts(s, "1 hour"), "terminal-counts-hourly",
-    )
+    return _append_rollup(spark, tables_dir, run, _terminal_counts("terminal-counts-hourly"))[0]
 
 
 def terminal_counts_running(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Running hourly terminal counts by record time, updated per batch in an upsert table."""
-    return _upsert_rollup(
-        spark, tables_dir, run, "within_7_days", "record_ts", RECORD_TIME_DELAY,
-        lambda s: rollups.terminal_counts(s, "1 hour"), TERMINAL_KEYS, "terminal-counts-running",
-    )
+    return _upsert_rollup(spark, tables_dir, run, _terminal_counts("terminal-counts-running"))
 
 
 def sale_event_watermark(spark: SparkSession, tables_dir: str, window: str = "5 minutes") -> DataFrame:
@@ -291,53 +272,37 @@ def preview_documents(documents: DataFrame, rows: int = 20) -> None:
     documents.show(rows, truncate=False)
 
 
-def _collection_sink(path: str):
-    """A ``foreachBatch`` writer inserting each batch into a JSON collection, once per batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id, fmt="json")
-
-    return write
+# Collections, and the topics or roll-ups that are copied into them. Terminal totals are
+# those of sales paid in a later second.
+TOPIC_ROUTES = {"pb_salesbaskets": ("till_baskets", "basket"), "pb_salespayments": ("till_payments", "payment")}
+ROLLUP_ROUTES = {
+    "avro_sales_by_store_by_5min": STORE_COUNTS_5MIN,
+    "avro_sales_by_store_by_hour": STORE_COUNTS_HOURLY,
+    "avro_sales_by_store_by_terminal_5min_x": TOTALS_5MIN_PAID_AFTER,
+    "avro_sales_by_store_by_terminal_hour_x": TOTALS_HOURLY_PAID_AFTER,
+}
 
 
 def route_topics_to_collections(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
-    """Copy decoded topics and roll-ups into their own collections, one streaming query and
-    checkpoint per route; returns (collection, documents) for every route.
+    """Copy decoded topics, completed sales and closed windows into their own collections.
 
-    Roll-ups are written as they stand at the end of the call, open windows included.
+    Each route is a streaming query with its own checkpoint, so every document arrives
+    once however often the job is stopped; returns (collection, documents).
     """
     out = run.path(spark, "routes")
-
-    def wire() -> DataFrame:
-        return tables.stream_table(spark, tables_dir, "wire_records", run.max_files)
-
-    topics = {
-        "pb_salesbaskets": ("till_baskets", "basket"),
-        "pb_salespayments": ("till_payments", "payment"),
-    }
-    for name, (topic, kind) in topics.items():
-        decoded = decode_topic(wire().where(F.col("topic") == topic), kind).where("reason IS NULL").drop("reason", "topic")
-        run_available(decoded, f"{out}/{name}-checkpoint", _collection_sink(f"{out}/{name}"))
-    staged_path, staged_schema = staged_sales(spark, tables_dir, "within_7_days", run)
-    run_available(
-        run.read(spark, staged_schema, staged_path),
-        f"{out}/pb_salescompleted-checkpoint",
-        _collection_sink(f"{out}/pb_salescompleted"),
-    )
-    # Each window is one document; terminal totals are those of sales paid in a later second.
-    rolled = {
-        "avro_sales_by_store_by_5min": store_counts_5min,
-        "avro_sales_by_store_by_hour": store_counts_hourly,
-        "avro_sales_by_store_by_terminal_5min_x": terminal_totals_5min_paid_after,
-        "avro_sales_by_store_by_terminal_hour_x": terminal_totals_hourly_paid_after,
-    }
-    latest = work_dir(spark, "route-rollups")
-    for name, job in rolled.items():
-        write_batch(job(spark, tables_dir, run), f"{latest}/{name}", 0, fmt="json")
+    for name, (topic, kind) in TOPIC_ROUTES.items():
+        records = tables.stream_table(spark, tables_dir, "wire_records", run.max_files).where(F.col("topic") == topic)
+        decoded = decode_topic(records, kind).where("reason IS NULL").drop("reason", "topic")
+        run_available(decoded, f"{out}/{name}-checkpoint", batch_folder_sink(f"{out}/{name}", "json"))
+    path, schema = staged_sales(spark, tables_dir, "within_7_days", run)
+    _copy(run, path, read_batches(spark, path, schema), f"{out}/pb_salescompleted", "json")
+    for name, rollup in ROLLUP_ROUTES.items():
+        windows, result = _append_rollup(spark, tables_dir, run, rollup)
+        _copy(run, result, windows, f"{out}/{name}", "json")
     counts = None
-    for name in [*topics, "pb_salescompleted", *rolled]:
+    for name in [*TOPIC_ROUTES, "pb_salescompleted", *ROLLUP_ROUTES]:
         # One column is enough to count documents.
-        held = read_batches(spark, f"{latest if name in rolled else out}/{name}", "record_ts string", fmt="json")
+        held = read_batches(spark, f"{out}/{name}", "record_ts string", fmt="json")
         part = held.agg(F.count(F.lit(1)).alias("documents")).select(F.lit(name).alias("collection"), "documents")
         counts = part if counts is None else counts.unionByName(part)
     return counts

@@ -58,7 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return make_dir(spark, f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+
+
+def make_dir(spark: SparkSession, path: str) -> str:
+    """The folder at ``path``, made unless it is there."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -1,26 +1,32 @@
-"""Stream jobs: stream-stream joins into a staged completed-sale table, and
-windowed roll-ups that read the staged table back as a stream.
+"""Windowed roll-ups of a stored stream of completed sales.
 
-The join and the windows are separate queries, joined by a staged Parquet
-table written by an exactly-once file sink. Each roll-up reads the staged
-table with its own event time and watermark, which a single query with a
-join followed by a window cannot do.
+The join and the windows are separate queries, joined by a staged table of
+committed batches. Each roll-up reads it with its own event time and watermark,
+which a single query with a join followed by a window cannot do.
 
 A watermark never closes the last windows of a bounded input. They stay in the
-roll-up's state, for later input to complete; :func:`with_open_windows` adds
-them to a result from a batch roll-up of the same table.
+roll-up's state for later input to complete; :func:`open_windows` computes them
+from the sales that no closed window holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillflow.functions.epochs import event_time
-from tillflow.operators import joins
-from tillflow.sinks.upsert import current_rows
-from tillflow.streaming.runner import BATCH_COLUMN, batch_folder_sink, found, read_batches, run_available, run_to_end, write_batch
+from tillflow.sinks.upsert import compact, current_rows, read_changes
+from tillflow.streaming.runner import (
+    AFTER_STREAM,
+    LateRows,
+    batch_folder_sink,
+    committed_attempts,
+    run_available,
+    write_batch,
+)
+
 
 def with_event_time(stream: DataFrame, kind: str = "basket", delay: str = "0 seconds") -> DataFrame:
     """Add ``sale_ts`` or ``pay_ts`` (whole seconds of the payload epoch) and a watermark on it."""
@@ -28,91 +34,58 @@ def with_event_time(stream: DataFrame, kind: str = "basket", delay: str = "0 sec
     return stream.withColumn(col, event_time(text)).withWatermark(col, delay)
 
 
-# ---- joins ------------------------------------------------------------------
-
-
-def stream_join_within(baskets: DataFrame, payments: DataFrame, within: str = "7 days", delay: str = "1 hour") -> DataFrame:
-    """Completed sales as a stream: record times within ``within``; state kept that long plus ``delay``."""
-    return joins.join_within(baskets.withWatermark("record_ts", delay), payments.withWatermark("record_ts", delay), within)
-
-
-def stream_join_paid_after(baskets: DataFrame, payments: DataFrame) -> DataFrame:
-    """Paid in a later second, with no upper bound: basket state is never evicted."""
-    return joins.join_paid_after(baskets, payments)
-
-
-def stream_join_paid_within(baskets: DataFrame, payments: DataFrame, delay: str, within: str = "1 hour") -> DataFrame:
-    """Paid in a later second and less than ``within`` after the sale; state bounded by ``within`` plus ``delay``.
-
-    ``delay`` is the longest time between a sale and the arrival of its records.
-    """
-    b, p = joins.with_event_times(baskets, payments)
-    return joins.join_paid_within(b.withWatermark("sale_ts", delay), p.withWatermark("pay_ts", delay), within)
-
-
-# ---- staging ------------------------------------------------------------------
-
+def run_append_rollup(rollup: DataFrame, out: str, keep_all: bool = False) -> str:
+    """Emit each window once, when the watermark closes it; returns the result folder."""
+    run_available(rollup, f"{out}/checkpoint", batch_folder_sink(f"{out}/result"), keep_all=keep_all)
+    return f"{out}/result"
 
-def stage(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append a derived stream to a Parquet table with an exactly-once file sink."""
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-    )
-    run_to_end(stream.sparkSession, writer.start)
 
+def open_windows(emitted: DataFrame, rows: DataFrame, ts: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The windows that ``build`` gives for the rows after the last closed window."""
+    closed = emitted.agg(F.max("window_end")).first()[0]
+    return build(rows if closed is None else rows.where(F.col(ts) >= F.lit(closed)))
 
-def read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The staged table as a batch DataFrame (only files its sink committed); empty before its first batch."""
-    if not found(spark, f"{path}/*.parquet"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
 
+def counts_all(result: DataFrame, measure: str, rows: DataFrame) -> bool:
+    """Whether a roll-up's counts add up to all of its rows."""
+    return (result.agg(F.sum(measure)).first()[0] or 0) == rows.count()
 
-# ---- roll-ups --------------------------------------------------------------------
 
+def require_all(result: DataFrame, measure: str, rows: DataFrame) -> None:
+    """Windows are emitted once, so a row that came after its window closed stays an error."""
+    if not counts_all(result, measure, rows):
+        raise LateRows("rows came after their window had closed; start a new run with a longer delay")
 
-def run_append_rollup(rollup: DataFrame, out: str, extra_sinks: dict | None = None, keep_all: bool = False) -> str:
-    """Emit each window once, when the watermark closes it; returns the result folder."""
-    result = batch_folder_sink(f"{out}/result")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        result(batch, batch_id)
-        for name, write in (extra_sinks or {}).items():
-            write(batch, batch_id)
-        batch.unpersist()
+def run_upsert_rollup(
+    rollup: DataFrame,
+    out: str,
+    keys: list[str],
+    measure: str,
+    rows: DataFrame,
+    build: Callable[[DataFrame], DataFrame],
+    also: Callable[[DataFrame, int], None] | None = None,
+) -> DataFrame:
+    """Emit changed rows per batch into an upsert table; returns its current rows.
 
-    run_available(rollup, f"{out}/checkpoint", sink, output_mode="append", keep_all=keep_all)
-    return f"{out}/result"
-
-
-def with_open_windows(emitted: DataFrame, complete: DataFrame, keys: list[str]) -> DataFrame:
-    """Emitted windows, and those of the batch roll-up ``complete`` that are still open."""
-    same = None
-    for key in keys:
-        equal = emitted[key].eqNullSafe(complete[key])
-        same = equal if same is None else same & equal
-    return emitted.unionByName(complete.join(emitted, same, "left_anti"))
-
-
-def run_upsert_rollup(rollup: DataFrame, out: str, keys: list[str], extra_sinks: dict | None = None) -> DataFrame:
-    """Emit changed rows per batch into an upsert table; returns its current rows."""
-    table = f"{out}/table"
+    Rows that came after their window had left the stream's state are found by the
+    counts; the windows they belong to are computed from all ``rows`` and restated.
+    """
+    spark, table = rollup.sparkSession, f"{out}/table"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_batch(batch, table, batch_id)
-        for write in (extra_sinks or {}).values():
-            write(batch, batch_id)
+        if also:
+            also(batch, batch_id)
         batch.unpersist()
 
-    run_available(rollup, f"{out}/checkpoint", sink, output_mode="update", keep_all=True)
-    return current_rows(read_batches(rollup.sparkSession, table, _with_batch(rollup.schema), keep_batch=True), keys)
-
+    def current() -> DataFrame:
+        return current_rows(read_changes(spark, table, rollup.schema), keys).select(*rollup.columns)
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema, T.StructField(BATCH_COLUMN, T.IntegerType())])
+    run_available(rollup, f"{out}/checkpoint", sink, output_mode="update")
+    compact(spark, table, rollup.schema, keys)
+    if not counts_all(current(), measure, rows):
+        last = max([AFTER_STREAM, *committed_attempts(spark, table)])
+        sink(build(rows).exceptAll(current()), last + 1)
+    return current()

@@ -13,11 +13,47 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
+from tillflow.session import make_dir, work_dir
+
 BATCH_COLUMN = "batch_id"
+# Batches from this number on are written after a stream has ended; no stream counts this far.
+AFTER_STREAM = 1 << 30
+
+
+@dataclass(frozen=True)
+class Run:
+    """Where a stream job keeps its state, and how many files it takes at a time.
+
+    Without a ``folder`` every call starts anew; with one, a later call continues where
+    the last one stopped. Without ``max_files`` each call takes all new input as one
+    micro-batch. ``ended`` says that no more input will follow, so that windows close
+    which would else wait for it; by default a job without a folder ends.
+    """
+
+    folder: str | None = None
+    max_files: int | None = None
+    ended: bool | None = None
+
+    @property
+    def last(self) -> bool:
+        return self.folder is None if self.ended is None else self.ended
+
+    def path(self, spark: SparkSession, name: str) -> str:
+        return make_dir(spark, f"{self.folder}/{name}") if self.folder else work_dir(spark, name)
+
+    def read(self, spark: SparkSession, schema, path: str) -> DataFrame:
+        """Committed batches as a stream; it takes as many files at a time as a batch of ``max_files`` writes."""
+        files = self.max_files and self.max_files * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return stream_batches(spark, schema, path, files)
+
+
+NEW = Run()
 
 
 def found(spark: SparkSession, pattern: str) -> list[str]:
@@ -32,13 +68,14 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return bool(found(spark, f"{folder.rstrip('/')}/_SUCCESS"))
 
 
-def committed_attempts(spark: SparkSession, path: str) -> list[str]:
+def committed_attempts(spark: SparkSession, path: str) -> dict[int, str]:
     """One committed attempt of each batch under ``path``."""
     attempts = {}
     for marker in found(spark, f"{path}/{BATCH_COLUMN}=*/attempt-*/_SUCCESS"):
         folder = marker.rpartition("/")[0]
-        attempts.setdefault(folder.rpartition("/")[0], folder)
-    return list(attempts.values())
+        batch = folder.rpartition("/")[0].rpartition("=")[2]
+        attempts.setdefault(int(batch), folder)
+    return attempts
 
 
 def write_once(df: DataFrame, folder: str, write: Callable[[DataFrame, str], None]) -> None:
@@ -68,13 +105,19 @@ def batch_folder_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, i
 
 
 def read_batches(
-    spark: SparkSession, path: str, schema=None, fmt: str = "parquet", keep_batch: bool = False
+    spark: SparkSession,
+    path: str,
+    schema=None,
+    fmt: str = "parquet",
+    keep_batch: bool = False,
+    chosen: Callable[[int], bool] = lambda batch: True,
 ) -> DataFrame:
-    """All batches written by :func:`write_batch`, without the batch column unless ``keep_batch``.
+    """The batches written by :func:`write_batch`, without the batch column unless ``keep_batch``.
 
     With a ``schema``, a folder without any committed batch is an empty table.
+    Only batches whose number is ``chosen`` are read.
     """
-    folders = committed_attempts(spark, path)
+    folders = [folder for batch, folder in committed_attempts(spark, path).items() if chosen(batch)]
     if not folders and schema is not None:
         return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt).option("basePath", path)
@@ -82,6 +125,23 @@ def read_batches(
     return df if keep_batch or BATCH_COLUMN not in df.columns else df.drop(BATCH_COLUMN)
 
 
+def stream_batches(spark: SparkSession, schema, path: str, max_files: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """The committed batches under ``path`` as a stream, oldest first.
+
+    Attempts that were given up are known when the stream starts, and their rows are
+    left out; write and read a folder in turns.
+    """
+    kept = set(committed_attempts(spark, path).values())
+    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    stream = reader.load(make_dir(spark, path))
+    for attempt in found(spark, f"{path}/{BATCH_COLUMN}=*/attempt-*"):
+        if attempt not in kept:
+            stream = stream.where(~F.contains(F.col("_metadata.file_path"), F.lit(attempt.rpartition("/")[2])))
+    return stream
+
+
 class _Reports(StreamingQueryListener):
     """Every progress report of the session's queries, and which of them have ended."""
 
