@@ -11,6 +11,7 @@ import base64
 import json
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -38,21 +39,42 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
 
 
+class Codes(dict):
+    """A dictionary that asks for what it lacks."""
+
+    def __init__(self, learn: Callable[[str], int]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, piece: str) -> int:
+        return self.learn(piece)
+
+
 class PieceIds:
-    """Ids of text pieces; memory stays under ``limit`` pieces and one text's own."""
+    """Ids of text pieces; memory stays under ``limit`` pieces and one text's own.
+
+    Pieces are held in two halves. When the newer is full it becomes the older, and
+    pieces that turn up again move over, so frequent ones stay known.
+    """
 
     def __init__(self, tokenizer: Tokenizer, words: bool, limit: int = 1_000_000):
         self.tokenizer, self.words, self.limit = tokenizer, words, limit
         self.pieces = (_WORD_PIECES if words else _BYTE_PIECES).findall
         self.characters = dict(enumerate(byte_characters()))
-        self.clear()
+        self.known, self.flat, self.starts = Codes(self._learn), array("i"), array("q", [0])
+        self.turn()
 
-    def clear(self) -> None:
-        self.known: dict[str, int] = {}
+    def turn(self) -> None:
+        self.older = self.known, self.flat, self.starts
+        self.known = Codes(self._learn)
         self.flat, self.starts = array("i"), array("q", [0])
 
     def _learn(self, piece: str) -> int:
-        if _PLAIN.fullmatch(piece):
+        known, flat, starts = self.older
+        if (old := known.get(piece)) is not None:
+            self.flat.extend(flat[starts[old] : starts[old + 1]])
+        # The first test is the common case of the second.
+        elif piece.isascii() and piece.isalpha() or _PLAIN.fullmatch(piece):
             letters = (piece.lower() if self.words else piece).encode().decode("latin-1")
             self.flat.extend([t.id for t in self.tokenizer.model.tokenize(letters.translate(self.characters))])
         else:
@@ -63,10 +85,9 @@ class PieceIds:
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of one whole text, int32."""
-        if len(self.known) > self.limit:
-            self.clear()
-        find, learn = self.known.get, self._learn
-        codes = [learn(p) if (code := find(p)) is None else code for p in self.pieces(text)]
+        if len(self.known) > self.limit // 2:
+            self.turn()
+        codes = list(map(self.known.__getitem__, self.pieces(text)))
         if not codes:
             return np.empty(0, np.int32)
         starts = np.frombuffer(self.starts, np.int64)
