@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-POS_TABLES = ["pos_baskets", "pos_payments", "pos_stores", "pos_clerks", "pos_products", "wire_records", "spool_files"]
+POS_TABLES = ["pos_baskets", "pos_payments", "pos_stores", "pos_clerks", "pos_products", "wire_records", "spool_files", "pos_uploads"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

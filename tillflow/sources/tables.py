@@ -12,6 +12,7 @@ POS_TABLES = (
     "pos_products",
     "wire_records",
     "spool_files",
+    "pos_uploads",
 )
 
 
