@@ -5,10 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.schemas import BASKET_RECORD
+from tillflow.schemas import BASKET, BASKET_RECORD
 from tillflow.sinks.topics import protobuf_records
 from tillflow.sources.avro import decode_avro, decode_record, encode_avro, encode_record
-from tillflow.sources.protobuf import frame_prefix
+from tillflow.sources.protobuf import KINDS, encode_messages, message_class
 from tillflow.sources.topics import decode_topic
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
@@ -45,12 +45,37 @@ def test_protobuf_round_trip(spark):
 def test_frame_reasons(spark):
     # Deliberately corrupted record values, made up for the test.
     good = protobuf_records(spark.createDataFrame(BASKETS[:1], BASKET_RECORD), "basket").first().value
-    payment_frame = frame_prefix("payment") + good[len(frame_prefix("basket")):]
+    payment_frame = KINDS["payment"].prefix() + good[len(KINDS["basket"].prefix()):]
     values = [None, b"\x00\x00", b"\x01" + good[1:], payment_frame, good[:-3], good]
     got = [r.reason for r in decode_topic(records(spark, values), "basket").orderBy("topic_offset").collect()]
     assert got == ["null_value", "bad_frame", "bad_frame", "wrong_schema", "bad_message", None]
 
 
+def test_messages_equal_those_of_the_protobuf_runtime(spark):
+    # Made-up values at the edges of their types.
+    items = [{"id": "x" * 300, "name": "", "brand": None, "category": "ü", "price": -0.0, "quantity": -1}, None]
+    rows = [
+        ("a", None, "é" * 200, {"id": "", "name": None}, None, "1", items, 1e300, -0.0, 0.0),
+        (None, "", "", None, {"id": "1", "name": "n"}, None, [], None, float("inf"), 2.5),
+        (None, None, None, None, None, None, None, None, None, None),
+    ]
+    batch = spark.createDataFrame(rows, BASKET).coalesce(1).toArrow().combine_chunks().to_batches()[0]
+    encoded = encode_messages(batch.columns, BASKET).to_pylist()
+    for row, value in zip(rows, encoded, strict=True):
+        message = message_class("basket")()
+        for name, own in zip(BASKET.names, row, strict=True):
+            if name == "basket_items":
+                for item in own or []:
+                    message.basket_items.add(**{k: v for k, v in (item or {}).items() if v is not None})
+            elif isinstance(own, dict):
+                getattr(message, name).SetInParent()
+                for key, text in own.items():
+                    setattr(getattr(message, name), key, text or "")
+            elif own is not None:
+                setattr(message, name, own)
+        assert value == message.SerializeToString(deterministic=True)
+
+
 def test_avro_codec_round_trip():
     schema = T.StructType([T.StructField("s", T.StringType()), T.StructField("d", T.DoubleType()), T.StructField("n", T.LongType()),
                            T.StructField("a", T.ArrayType(T.StructType([T.StructField("x", T.IntegerType())])))])

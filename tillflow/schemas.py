@@ -58,6 +58,16 @@ PAYMENT_RECORD = T.StructType(PAYMENT_FIELDS + [T.StructField("record_ts", T.Tim
 SALE_PAYMENT_COLUMNS = ["fin_transaction_id", "pay_datetime_ltz", "pay_timestamp_epoc", "paid"]
 COMPLETED_SALE_COLUMNS = BASKET_COLUMNS + SALE_PAYMENT_COLUMNS
 
+# A completed sale as it is published, in wire order.
+PUBLISHED_SALE = T.StructType(
+    [
+        T.StructField("inv_number", T.StringType()),
+        *[BASKET[c] for c in ("sale_datetime_ltz", "sale_timestamp_epoc", "terminal_point", "nett", "vat", "total")],
+        *[BASKET[c] for c in ("store", "clerk", "basket_items")],
+        *[PAYMENT[c] for c in SALE_PAYMENT_COLUMNS],
+    ]
+)
+
 STORES = T.StructType(
     [
         T.StructField("pos", T.IntegerType()),

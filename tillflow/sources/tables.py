@@ -54,16 +54,20 @@ def spool_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a file stream, with the schema of its files.
+    """A stored table read as a file stream, with the schema of its files."""
+    return stream_files(spark, table_path(tables_dir, name), max_files_per_trigger)
+
+
+def stream_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files as a stream.
 
     A table stored as one file is streamed from its folder, filtered to that
     file's name; a table stored as a folder is streamed from the folder.
     """
-    schema = read_table(spark, tables_dir, name).schema
+    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = table_path(tables_dir, name)
     stored = spark._jvm.org.apache.hadoop.fs.Path(path)
     if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isFile():
         return reader.option("pathGlobFilter", stored.getName()).load(stored.getParent().toString())
