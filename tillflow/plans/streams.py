@@ -50,13 +50,14 @@ _STAGES: dict[tuple, str] = {}
 
 @dataclass(frozen=True)
 class Rollup:
-    """Windows over the sales of one join rule: ``ts`` is their clock, ``measure`` counts sales."""
+    """Windows over the sales of one join rule: ``ts`` is their clock, ``measure`` counts what ``counted`` gives."""
 
     name: str
     rule: str
     ts: str
     build: Callable[[DataFrame], DataFrame]
     measure: str = "sales_per_terminal"
+    counted: Callable[[DataFrame], DataFrame] = lambda sales: sales
 
     @property
     def delay(self) -> str:
@@ -127,7 +128,7 @@ def completed_sales_paid_within_hour(spark: SparkSession, tables_dir: str, run:
     return _completed(spark, tables_dir, "paid_within_hour", run).drop("sale_ts")
 
 
-def _append_rollup(
+def append_rollup(
     spark: SparkSession, tables_dir: str, run: Run, rollup: Rollup, chosen: Callable[[DataFrame], DataFrame] = lambda s: s
 ) -> tuple[DataFrame, str]:
     """Every window, closed ones as the stream emitted them, and the folder that holds them.
@@ -150,22 +151,25 @@ def _append_rollup(
     return whole, result
 
 
-def _upsert_rollup(spark: SparkSession, tables_dir: str, run: Run, rollup: Rollup, topic: bool = False) -> DataFrame:
-    """The current rows of an upsert table; changed rows also go to a compacted topic if wanted."""
+def upsert_rollup(
+    spark: SparkSession, tables_dir: str, run: Run, rollup: Rollup, topic: bool = False, keys: list[str] = TERMINAL_KEYS
+) -> tuple[DataFrame, str]:
+    """The current rows of an upsert table and its folder; changed rows also go to a compacted topic if wanted."""
     path, schema = staged_sales(spark, tables_dir, rollup.rule, run)
     out = run.path(spark, rollup.name)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(keyed_records(batch, TERMINAL_KEYS, "window_end"), f"{out}/upsert_topic", batch_id)
+        write_batch(keyed_records(batch, keys, "window_end"), f"{out}/upsert_topic", batch_id)
 
     rolled = rollup.build(run.read(spark, schema, path).withWatermark(rollup.ts, rollup.delay))
     sales = read_batches(spark, path, schema).where(F.col(rollup.ts).isNotNull())
-    return pipeline.run_upsert_rollup(
-        rolled, out, TERMINAL_KEYS, rollup.measure, sales, rollup.build, publish if topic else None
+    current = pipeline.run_upsert_rollup(
+        rolled, out, keys, rollup.measure, sales, rollup.build, rollup.counted(sales), publish if topic else None
     )
+    return current, f"{out}/table"
 
 
-def _copy(run: Run, source: str, rows: DataFrame, target: str, fmt: str = "parquet", form: Callable = lambda b: b) -> None:
+def copy_batches(run: Run, source: str, rows: DataFrame, target: str, fmt: str = "parquet", form: Callable = lambda b: b) -> None:
     """Copy the committed batches of a folder to a topic or collection as they come, each once."""
     run_available(
         run.read(rows.sparkSession, rows.schema, source), f"{target}-checkpoint",
@@ -175,30 +179,30 @@ def _copy(run: Run, source: str, rows: DataFrame, target: str, fmt: str = "parqu
 
 def terminal_totals_5min(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Upsert table of 5-minute terminal totals over the staged sales, by sale time."""
-    return _upsert_rollup(spark, tables_dir, run, _terminal_totals("terminal-totals-5min", "5 minutes"), topic=True)
+    return upsert_rollup(spark, tables_dir, run, _terminal_totals("terminal-totals-5min", "5 minutes"), topic=True)[0]
 
 
 def terminal_totals_hourly(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Upsert table of hourly terminal totals over the staged sales, by sale time."""
-    return _upsert_rollup(spark, tables_dir, run, _terminal_totals("terminal-totals-hourly", "1 hour"), topic=True)
+    return upsert_rollup(spark, tables_dir, run, _terminal_totals("terminal-totals-hourly", "1 hour"), topic=True)[0]
 
 
 def terminal_totals_5min_paid_after(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """5-minute terminal totals of sales paid in a later second, each window appended once."""
-    return _append_rollup(spark, tables_dir, run, TOTALS_5MIN_PAID_AFTER)[0]
+    return append_rollup(spark, tables_dir, run, TOTALS_5MIN_PAID_AFTER)[0]
 
 
 def terminal_totals_hourly_paid_after(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Hourly terminal totals of sales paid in a later second, each window appended once."""
-    return _append_rollup(spark, tables_dir, run, TOTALS_HOURLY_PAID_AFTER)[0]
+    return append_rollup(spark, tables_dir, run, TOTALS_HOURLY_PAID_AFTER)[0]
 
 
 def _published_store_counts(spark: SparkSession, tables_dir: str, run: Run, rollup: Rollup) -> DataFrame:
     """Store counts; each window goes to the store-count topic and collection once it is final."""
-    counts, result = _append_rollup(spark, tables_dir, run, rollup)
+    counts, result = append_rollup(spark, tables_dir, run, rollup)
     out = run.path(spark, f"{rollup.name}-sinks")
-    _copy(run, result, counts, f"{out}/collection", "json")
-    _copy(run, result, counts, f"{out}/topic", form=lambda b: encode_avro(b, STORE_COUNT_SCHEMA_ID, timestamp=F.col("window_end")))
+    copy_batches(run, result, counts, f"{out}/collection", "json")
+    copy_batches(run, result, counts, f"{out}/topic", form=lambda b: encode_avro(b, STORE_COUNT_SCHEMA_ID, timestamp=F.col("window_end")))
     return counts
 
 
@@ -221,7 +225,7 @@ def terminal_counts_5min_one_store(
         f"terminal-counts-{store_id}", "within_7_days", "record_ts",
         lambda s: rollups.terminal_counts(s, "5 minutes").withColumn("store_id", F.lit(store_id)),
     )
-    return _append_rollup(spark, tables_dir, run, counts, lambda s: s.where(F.col("store.id") == F.lit(store_id)))[0]
+    return append_rollup(spark, tables_dir, run, counts, lambda s: s.where(F.col("store.id") == F.lit(store_id)))[0]
 
 
 def _terminal_counts(name: str) -> Rollup:
@@ -230,12 +234,12 @@ def _terminal_counts(name: str) -> Rollup:
 
 def terminal_counts_hourly(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Hourly terminal counts of all stores by record time, each window emitted once."""
-    return _append_rollup(spark, tables_dir, run, _terminal_counts("terminal-counts-hourly"))[0]
+    return append_rollup(spark, tables_dir, run, _terminal_counts("terminal-counts-hourly"))[0]
 
 
 def terminal_counts_running(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """Running hourly terminal counts by record time, updated per batch in an upsert table."""
-    return _upsert_rollup(spark, tables_dir, run, _terminal_counts("terminal-counts-running"))
+    return upsert_rollup(spark, tables_dir, run, _terminal_counts("terminal-counts-running"))[0]
 
 
 def sale_event_watermark(spark: SparkSession, tables_dir: str, window: str = "5 minutes") -> DataFrame:
@@ -295,10 +299,10 @@ def route_topics_to_collections(spark: SparkSession, tables_dir: str, run: Run =
         decoded = decode_topic(records, kind).where("reason IS NULL").drop("reason", "topic")
         run_available(decoded, f"{out}/{name}-checkpoint", batch_folder_sink(f"{out}/{name}", "json"))
     path, schema = staged_sales(spark, tables_dir, "within_7_days", run)
-    _copy(run, path, read_batches(spark, path, schema), f"{out}/pb_salescompleted", "json")
+    copy_batches(run, path, read_batches(spark, path, schema), f"{out}/pb_salescompleted", "json")
     for name, rollup in ROLLUP_ROUTES.items():
-        windows, result = _append_rollup(spark, tables_dir, run, rollup)
-        _copy(run, result, windows, f"{out}/{name}", "json")
+        windows, result = append_rollup(spark, tables_dir, run, rollup)
+        copy_batches(run, result, windows, f"{out}/{name}", "json")
     counts = None
     for name in [*TOPIC_ROUTES, "pb_salescompleted", *ROLLUP_ROUTES]:
         # One column is enough to count documents.
@@ -306,14 +310,3 @@ def route_topics_to_collections(spark: SparkSession, tables_dir: str, run: Run =
         part = held.agg(F.count(F.lit(1)).alias("documents")).select(F.lit(name).alias("collection"), "documents")
         counts = part if counts is None else counts.unionByName(part)
     return counts
-
-
-def collection_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the documents inserted into the basket collection to the basket topic."""
-    out = work_dir(spark, "collection-feed")
-    write_collection(tables.baskets(spark, tables_dir).select(*BASKET_COLUMNS, "record_ts"), f"{out}/collection")
-    schema = BASKET_RECORD
-    inserted = spark.readStream.schema(schema).json(f"{out}/collection")
-    topic = batch_folder_sink(f"{out}/topic")
-    run_available(inserted, f"{out}/checkpoint", lambda b, i: topic(protobuf_records(b, "basket"), i))
-    return read_batches(spark, f"{out}/topic")

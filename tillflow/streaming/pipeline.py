@@ -64,12 +64,13 @@ def run_upsert_rollup(
     measure: str,
     rows: DataFrame,
     build: Callable[[DataFrame], DataFrame],
+    counted: DataFrame,
     also: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Emit changed rows per batch into an upsert table; returns its current rows.
 
-    Rows that came after their window had left the stream's state are found by the
-    counts; the windows they belong to are computed from all ``rows`` and restated.
+    ``measure`` counts the rows of ``counted``. If some are missing, they came after their
+    window had left the stream's state; those windows are computed from all ``rows`` and restated.
     """
     spark, table = rollup.sparkSession, f"{out}/table"
 
@@ -85,7 +86,7 @@ def run_upsert_rollup(
 
     run_available(rollup, f"{out}/checkpoint", sink, output_mode="update")
     compact(spark, table, rollup.schema, keys)
-    if not counts_all(current(), measure, rows):
+    if not counts_all(current(), measure, counted):
         last = max([AFTER_STREAM, *committed_attempts(spark, table)])
         sink(build(rows).exceptAll(current()), last + 1)
     return current()
