@@ -26,7 +26,7 @@ def test_fan_out_replayed_batch_changes_nothing(spark, tmp_path):
     fan_out(first, writers, ["topic", "collection", "file"], 0)
     fan_out(second, writers, ["topic", "collection", "file"], 1)
     fan_out(second, writers, ["topic", "collection", "file"], 1)
-    got = {r.sink: r.rows for r in sink_counts(spark, out, ["topic", "collection", "file"]).collect()}
+    got = {r.sink: r.rows for r in sink_counts(spark, out, ["topic", "collection", "file"], "run-1").collect()}
     assert got == {"topic": 11, "collection": 11, "file": 11}
 
 

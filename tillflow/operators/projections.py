@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.epochs import epoch_long, epoch_text, event_time
 from tillflow.functions.money import line_amount
-from tillflow.schemas import BASKET_COLUMNS
+from tillflow.schemas import BASKET_COLUMNS, PAYMENT_COLUMNS
 
 
 def baskets_with_epoch(baskets: DataFrame, name: str = "sales_epoc_bigint") -> DataFrame:
@@ -20,21 +20,23 @@ def payments_with_epoch(payments: DataFrame, name: str = "pay_epoc_bigint") -> D
     return payments.withColumn(name, epoch_long("pay_timestamp_epoc"))
 
 
-def epoch_as_long(baskets: DataFrame) -> DataFrame:
-    """The basket columns with the sale epoch text replaced by ``sale_epoc_bigint``."""
-    keep = [c for c in BASKET_COLUMNS if c != "sale_timestamp_epoc"]
-    return baskets.select(*keep, epoch_long("sale_timestamp_epoc").alias("sale_epoc_bigint"))
+# The epoch column of each record kind, and what its replacements are called.
+EPOCHS = {
+    "basket": ("sale_timestamp_epoc", "sale_epoc_bigint", "sale_timestamp_str", BASKET_COLUMNS),
+    "payment": ("pay_timestamp_epoc", "pay_epoc_bigint", "pay_timestamp_str", PAYMENT_COLUMNS),
+}
 
 
-def epoch_as_text(payments: DataFrame, pattern: str = "yyyy-MM-dd'T'HH:mm:ss.SSS") -> DataFrame:
-    """The payment columns with the epoch text replaced by UTC time text."""
-    return payments.select(
-        "invoice_number",
-        "pay_datetime_ltz",
-        "paid",
-        "fin_transaction_id",
-        epoch_text("pay_timestamp_epoc", pattern).alias("pay_timestamp_str"),
-    )
+def epoch_as_long(records: DataFrame, kind: str = "basket") -> DataFrame:
+    """The columns of baskets or payments with the epoch text replaced by BIGINT."""
+    text, name, _, columns = EPOCHS[kind]
+    return records.select(*[c for c in columns if c != text], epoch_long(text).alias(name))
+
+
+def epoch_as_text(records: DataFrame, kind: str = "payment", pattern: str = "yyyy-MM-dd'T'HH:mm:ss.SSS") -> DataFrame:
+    """The columns of baskets or payments with the epoch text replaced by UTC time text."""
+    text, _, name, columns = EPOCHS[kind]
+    return records.select(*[c for c in columns if c != text], epoch_text(text, pattern).alias(name))
 
 
 def basket_headers(baskets: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str = "ma
 
     prefix = (
         times.join(minutes.select("_day", "_minute", "_before_minute_in_day"), ["_day", "_minute"])
-        .join(F.broadcast(days.select("_day", "_before_day")), "_day")
+        .join(days.select("_day", "_before_day"), "_day")
         .select(
             order_col,
             F.greatest("_before_day", "_before_minute_in_day", "_before_time_in_minute").alias(out_col),

@@ -33,9 +33,11 @@ def payment_lag_quantiles(baskets: DataFrame, payments: DataFrame) -> DataFrame:
     p = payments.select("invoice_number", epoch_long("pay_timestamp_epoc").alias("pay_ms")).where(
         F.col("pay_ms").isNotNull()
     )
-    pairs = b.join(p, "invoice_number").select(
-        "store_id", ((F.col("pay_ms") - F.col("sale_ms")).cast("double") / F.lit(1000.0)).alias("lag")
+    # A difference too large for 64 bits is taken in floating point.
+    lag = F.coalesce(
+        F.try_subtract("pay_ms", "sale_ms").cast("double"), F.col("pay_ms").cast("double") - F.col("sale_ms").cast("double")
     )
+    pairs = b.join(p, "invoice_number").select("store_id", (lag / F.lit(1000.0)).alias("lag"))
     q = F.percentile_approx("lag", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         pairs.groupBy("store_id")

@@ -11,7 +11,7 @@ from tillflow.operators.projections import baskets_with_epoch, payments_with_epo
 from tillflow.session import work_dir
 from tillflow.sources import tables
 from tillflow.sources.avro import avro_schema, decode_avro, encode_avro
-from tillflow.streaming.runner import read_batches, run_available, write_batch, write_once
+from tillflow.streaming.runner import NEW, Run, read_batches, run_available, write_batch, write_once
 
 # Schema ids under which this library registers its Avro writer schemas.
 PAYMENT_AVRO_SCHEMA_ID = 41
@@ -37,9 +37,11 @@ def write_avro_topic(spark: SparkSession, tables_dir: str, schema_id: int = PAYM
     return spark.read.parquet(f"{out}/topic")
 
 
-def _transcode(spark: SparkSession, tables_dir: str, table: str, with_epoch, schema_id: int, name: str) -> DataFrame:
-    stream = with_epoch(tables.stream_table(spark, tables_dir, table))
-    out = work_dir(spark, f"transcode-{name}")
+def _transcode(
+    spark: SparkSession, tables_dir: str, table: str, with_epoch, schema_id: int, name: str, run: Run
+) -> DataFrame:
+    stream = with_epoch(tables.stream_table(spark, tables_dir, table, run.max_files))
+    out = run.path(spark, f"transcode-{name}")
     register_schema(spark, f"{out}/registry", schema_id, avro_schema(stream.schema, name))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -52,14 +54,14 @@ def _transcode(spark: SparkSession, tables_dir: str, table: str, with_epoch, sch
     return read_batches(spark, f"{out}/rows", stream.schema)
 
 
-def transcode_baskets_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transcode_baskets_avro(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """The basket stream rewritten as Avro, with ``sales_epoc_bigint`` added."""
-    return _transcode(spark, tables_dir, "pos_baskets", baskets_with_epoch, BASKET_TRANSCODE_SCHEMA_ID, "basket")
+    return _transcode(spark, tables_dir, "pos_baskets", baskets_with_epoch, BASKET_TRANSCODE_SCHEMA_ID, "basket", run)
 
 
-def transcode_payments_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transcode_payments_avro(spark: SparkSession, tables_dir: str, run: Run = NEW) -> DataFrame:
     """The payment stream rewritten as Avro, with ``pay_epoc_bigint`` added."""
-    return _transcode(spark, tables_dir, "pos_payments", payments_with_epoch, PAYMENT_TRANSCODE_SCHEMA_ID, "payment")
+    return _transcode(spark, tables_dir, "pos_payments", payments_with_epoch, PAYMENT_TRANSCODE_SCHEMA_ID, "payment", run)
 
 
 def decode_avro_records(records: DataFrame, writer_schema, columns: list[str] | None = None) -> DataFrame:

@@ -73,6 +73,21 @@ def epoch_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return projections.epoch_as_text(tables.payments(spark, tables_dir))
 
 
+def payment_epoch_as_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments with the epoch text replaced by a 64-bit integer."""
+    found = projections.epoch_as_long(tables.payments(spark, tables_dir), "payment")
+    return found.select("invoice_number", "fin_transaction_id", "pay_datetime_ltz", "pay_epoc_bigint", "paid")
+
+
+def basket_epoch_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baskets with the epoch text replaced by UTC time text."""
+    found = projections.epoch_as_text(tables.baskets(spark, tables_dir), "basket")
+    return found.select(
+        "invoice_number", "sale_datetime_ltz", "sale_timestamp_str", "terminal_point", "nett", "vat", "total",
+        "store", "clerk", "basket_items",
+    )
+
+
 def basket_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice, sale time text and store and clerk names and ids of each basket."""
     return projections.basket_headers(tables.baskets(spark, tables_dir))

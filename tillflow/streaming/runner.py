@@ -88,11 +88,13 @@ def write_once(df: DataFrame, folder: str, write: Callable[[DataFrame, str], Non
         write(df, folder)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(
+    df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> None:
     """Write one micro-batch under ``path/batch_id=<id>`` once, each attempt to a folder of its own."""
     folder = f"{path}/{BATCH_COLUMN}={batch_id}"
     if not found(df.sparkSession, f"{folder}/attempt-*/_SUCCESS"):
-        df.write.format(fmt).save(f"{folder}/attempt-{uuid.uuid4().hex[:12]}")
+        df.write.format(fmt).options(**options or {}).save(f"{folder}/attempt-{uuid.uuid4().hex[:12]}")
 
 
 def batch_folder_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
