@@ -2,7 +2,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tillflow.llm import byte_bpe, lengths
-from tillflow.llm.encoding import SPLIT_PATTERN, read_ranks
+from tillflow.llm.encoding import SPLIT_PATTERN, piece_ids, read_ranks, read_tokenizer
 
 
 def word_lengths(docs, path):
@@ -21,6 +21,16 @@ def test_byte_ids_equal_the_tiktoken_library(docs, vocabulary):
         assert row.ids == library.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
         assert row.offsets == library.decode_with_offsets(row.ids)[1]
+    at_once = byte_bpe.encode(docs, path, decoded=True)
+    assert sorted(map(repr, at_once.collect())) == sorted(map(repr, rows))
+
+
+def test_known_pieces_are_forgotten_without_harm(vocabulary):
+    known = piece_ids(read_tokenizer(vocabulary("word_bpe_49k.json")))
+    texts = [f"word{i % 7} again {i} The the" for i in range(60)]
+    expected = [known.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    known.limit = 8
+    assert [known.ids(text).tolist() for text in texts] == expected
 
 
 def test_split_characters_are_joined_again():

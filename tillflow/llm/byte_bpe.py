@@ -7,6 +7,8 @@ column named like a new one is replaced.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,17 +24,16 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(flat, pa.int32()))
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", offsets: bool = True) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, text: str = "text", offsets: bool = True, decoded: bool = False) -> DataFrame:
     """Add ``ids``, the token ids of each whole text, and ``offsets``.
 
     An offset is the index of the character that holds a token's first byte; a
-    character split over several tokens gives them all the same offset.
+    character split over several tokens gives them all the same offset. With
+    ``decoded`` the ids are also turned back into bytes, in the same pass.
     """
     ranks = read_ranks(ranks_path)
-    tokenizer = tokenizer_of_ranks(ranks)
-    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-    for token, rank in ranks.items():
-        sizes[rank] = len(token)
+    tokenizer, table = tokenizer_of_ranks(ranks), _byte_table(ranks)
+    sizes = np.array(list(map(len, table)), np.int64)
 
     def starts(value: str, ids: np.ndarray) -> np.ndarray:
         data = np.frombuffer(value.encode(), np.uint8)
@@ -47,6 +48,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", offsets: bool =
             found = [_lists(ids)]
             if offsets:
                 found.append(_lists([starts(value or "", own) for value, own in zip(values, ids, strict=True)]))
+            if decoded:
+                found.append(_bytes(table, map(np.ndarray.tolist, ids)))
             return found
 
         return compute
@@ -54,26 +57,32 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", offsets: bool =
     fields = [T.StructField("ids", T.ArrayType(T.IntegerType(), True))]
     if offsets:
         fields.append(T.StructField("offsets", T.ArrayType(T.IntegerType(), True)))
+    if decoded:
+        fields.append(T.StructField("decoded", T.BinaryType()))
     return add_columns(docs, [text], fields, prepare)
 
 
+def _byte_table(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each id."""
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
+def _bytes(table: list[bytes], rows: Iterable[list[int] | None]) -> pa.Array:
+    return pa.array([None if own is None else b"".join(map(table.__getitem__, own)) for own in rows], pa.binary())
+
+
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for.
 
     They are bytes since a run of ids may begin or end inside a character;
     ``decode_text`` turns them into text. Null ids give null.
     """
-    table = [b""] * (max((ranks := read_ranks(ranks_path)).values()) + 1)
-    for token, rank in ranks.items():
-        table[rank] = token
-
-    def prepare():
-        look_up = table.__getitem__
-        return lambda values: [
-            pa.array([None if own is None else b"".join(map(look_up, own)) for own in values], pa.binary())
-        ]
-
-    return add_columns(encoded, [ids], [T.StructField("decoded", T.BinaryType())], prepare)
+    table = _byte_table(read_ranks(ranks_path))
+    fields = [T.StructField("decoded", T.BinaryType())]
+    return add_columns(encoded, [ids], fields, lambda: lambda values: [_bytes(table, values)])
 
 
 def decode_text(parts: list[bytes]) -> list[str]:

@@ -57,7 +57,7 @@ class PieceIds:
     pieces that turn up again move over, so frequent ones stay known.
     """
 
-    def __init__(self, tokenizer: Tokenizer, words: bool, limit: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, words: bool, limit: int = 700_000):
         self.tokenizer, self.words, self.limit = tokenizer, words, limit
         self.pieces = (_WORD_PIECES if words else _BYTE_PIECES).findall
         self.characters = dict(enumerate(byte_characters()))

@@ -44,12 +44,12 @@ def length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each text's byte-level token ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(_documents(spark, tables_dir), ranks, offsets=False), ranks)
-    return decoded.select(
+    return byte_bpe.encode(_documents(spark, tables_dir), ranks, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.crc32(F.array_join("offsets", ",")).alias("offsets_crc32"),
     )
 
 
