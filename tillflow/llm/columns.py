@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tillflow.session import work_dir
@@ -50,3 +50,14 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(spark, name)}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def drawn(df: DataFrame, key: Column, most: int) -> DataFrame:
+    """The ``most`` rows of the smallest keys, which are 64-bit hashes.
+
+    Only rows under a bound that the count gives are sorted, so a task sends its
+    share of the result and not ``most`` rows of its own.
+    """
+    share = min(1.0, (most + 6 * most**0.5 + 10) / max(df.count(), 1))
+    bound = min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1)
+    return df.where(key <= bound).orderBy(key).limit(most)

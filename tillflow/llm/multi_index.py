@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.llm.columns import add_columns, stored
+from tillflow.llm.columns import add_columns, drawn, stored
 from tillflow.llm.vector_blocks import best_of_all, first_ones, query_rows, usable
 
 
@@ -104,7 +104,7 @@ def nearest_neighbours(
     non-finite vectors take no part.
     """
     vectors = stored(spark, usable(table).where(F.exists("vector", lambda x: x != 0)), "vectors")
-    sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(max_sample).select("vector").toPandas()["vector"]
+    sample = drawn(vectors, F.xxhash64("vec_id", "vector"), max_sample).select("vector").toPandas()["vector"]
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     index = MultiIndex(np.stack(sample), means)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.llm.columns import add_columns
+from tillflow.llm.columns import add_columns, drawn
 from tillflow.llm.span_tagger import SpanTagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -170,12 +170,12 @@ def _texts_with(texts: DataFrame, kinds: list[int], most: int) -> DataFrame:
 def training_texts(docs: DataFrame, most: int, least: int = 30) -> list[str]:
     """``most`` texts drawn by a hash of their content, and more for each kind that fewer than ``least`` of them hold."""
     texts = docs.where("text is not null").select("text")
-    drawn = [row.text for row in texts.orderBy(F.xxhash64("text")).limit(most).collect()]
-    held = Counter(kind for text in drawn for kind in {kind for _, kind, _ in base_spans(text)})
+    chosen = [row.text for row in drawn(texts, F.xxhash64("text"), most).collect()]
+    held = Counter(kind for text in chosen for kind in {kind for _, kind, _ in base_spans(text)})
     rare = [kind for kind in range(len(KINDS)) if held[kind] < least]
-    if rare and len(drawn) == most:
-        drawn += [row.text for row in _texts_with(texts, rare, least).collect()]
-    return drawn
+    if rare and len(chosen) == most:
+        chosen += [row.text for row in _texts_with(texts, rare, least).collect()]
+    return chosen
 
 
 def find_personal_data(docs: DataFrame, max_texts: int = 4_000) -> DataFrame:

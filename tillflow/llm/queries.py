@@ -97,7 +97,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every text, learnt from three of four labelled documents and tested on the fourth."""
     docs = _documents(spark, tables_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    known = toxicity.labelled_documents(docs.where(~held_out), read_table(spark, tables_dir, "labels"))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    known = toxicity.labelled_documents(spark, docs, labels)
     return toxicity.score_toxicity(spark, docs, known).select(
         "doc_id",
         held_out.alias("held_out"),

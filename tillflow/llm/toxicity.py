@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.llm.columns import add_columns, slices, stored
+from tillflow.llm.columns import add_columns, drawn, slices, stored
 
 NEIGHBOURS = 15
 BLOCK = 64
@@ -37,7 +37,7 @@ def features(word: str) -> set[str]:
 class Terms(dict):
     """word -> numbers of the vocabulary terms in it; forgets when it grows too large."""
 
-    def __init__(self, vocabulary: list[str], limit: int = 1_000_000):
+    def __init__(self, vocabulary: list[str], limit: int = 300_000):
         super().__init__()
         self.numbers, self.limit = {term: at for at, term in enumerate(vocabulary)}, limit
 
@@ -91,6 +91,19 @@ def term_counts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     return add_columns(docs, ["text"], fields, prepare).drop("text")
 
 
+def document_counts(counted: DataFrame, terms: int) -> DataFrame:
+    """(term, n): how many documents hold each term; each task sends one row per term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(terms, np.int64)
+        for batch in batches:
+            held += np.bincount(batch.column(0).flatten().to_numpy(), minlength=terms)
+        found = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], names=["term", "n"])
+
+    return counted.select("terms").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+
+
 class Neighbours:
     """Labelled TF-IDF vectors in inverted lists, cut into blocks of examples."""
 
@@ -170,21 +183,20 @@ def score_toxicity(
 ) -> DataFrame:
     """``docs`` without their texts, with ``score`` from 0 to 1 and the nearest examples as ``evidence``.
 
-    ``labelled`` has doc_id, text and toxic (0 or 1; other rows are left out). At
-    most ``max_examples`` of its rows are used, drawn by a hash of their id, and
+    ``labelled`` has doc_id, text and toxic (0 or 1; other rows are left out), best from
+    :func:`labelled_documents`. At most ``max_examples`` of its rows are used, drawn by a hash of their id, and
     at most ``max_terms`` terms; they bound what the driver and each worker hold.
     Null and empty texts, and texts without any telling term, get the share of
     toxic examples among such texts. Without labels every score is 0.05.
     """
     sample = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sample = stored(spark, sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "labelled")
+    sample = stored(spark, drawn(stored(spark, sample, "labelled"), F.xxhash64("doc_id"), max_examples), "examples")
     vocabulary = telling_terms(sample.repartition(max(2, spark.sparkContext.defaultParallelism)), max_terms)
     counted = stored(spark, term_counts(docs, vocabulary), "term-counts")
 
     # One row per term of the vocabulary reaches the driver.
-    totals = counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect()
     held = np.zeros(len(vocabulary))
-    for term, n in totals:
+    for term, n in document_counts(counted, len(vocabulary)).collect():
         held[term] = n
     idf = np.log((1 + counted.count()) / (1 + held)) + 1
     examples = term_counts(sample, vocabulary).select("doc_id", "toxic", "terms", "counts").collect()
@@ -222,9 +234,14 @@ def score_toxicity(
     return add_columns(counted, ["terms", "counts"], fields, prepare).drop("terms", "counts")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, text and toxic of the labelled rows; of several labels for one id the largest counts."""
+def labelled_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, most: int = 12_000) -> DataFrame:
+    """doc_id, text and toxic of at most ``most`` labelled rows, drawn by a hash of their id.
+
+    Of several labels for one id the largest counts. Only the labels are sorted and
+    shuffled; the few that are drawn then meet the texts where these are read.
+    """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = stored(spark, drawn(stored(spark, known, "labels"), F.xxhash64("doc_id"), most), "drawn-labels")
     return docs.select("doc_id", "text").join(known, "doc_id")
 
 
