@@ -22,7 +22,7 @@ from tillflow.sources.tables import read_table
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the labelled examples don't show to be toxic."""
-    known = labelled_documents(docs, read_table(spark, sf_dir, "labels"))
+    known = labelled_documents(spark, docs, read_table(spark, sf_dir, "labels"))
     return without_toxic(spark, docs, known)
 
 
