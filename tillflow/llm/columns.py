@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
+from inspect import signature
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,23 @@ def slices(batches: Iterable[pa.RecordBatch], most: int = BATCH_BYTES) -> Iterat
             yield batch.slice(start, step)
 
 
+def own_names(*names: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Let a step name columns freely: those of its ``docs`` that are named alike come back as they were."""
+
+    def wrap(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(step)
+        def run(*args, **kwargs) -> DataFrame:
+            call = signature(step).bind(*args, **kwargs)
+            docs = call.arguments["docs"]
+            aside = {name: f"_{at}_aside" for at, name in enumerate(docs.columns) if name.lower() in names}
+            call.arguments["docs"] = docs.withColumnsRenamed(aside)
+            return step(*call.args, **call.kwargs).withColumnsRenamed({new: old for old, new in aside.items()})
+
+        return run
+
+    return wrap
+
+
 def add_columns(
     df: DataFrame, sources: list[str], fields: list[StructField], prepare: Callable[[], Callable[..., list[pa.Array]]]
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.llm.columns import add_columns, stored
+from tillflow.llm.columns import add_columns, own_names, stored
 
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -191,6 +191,7 @@ def _with_first_holders(dropped: DataFrame) -> DataFrame:
     return dropped.join(kept, "text_key", "left")
 
 
+@own_names("text_key", "dropped_keys", "kept_keys", "first_id", "key")
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, keep_first: bool = False) -> DataFrame:
     """``docs`` with the frequent lines of each ``text`` gone; adds n_lines (before) and n_dropped.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tillflow.llm.columns import add_columns, slices, stored
+from tillflow.llm.columns import add_columns, own_names, slices, stored
 from tillflow.llm.components import components
 
 SKETCH = 64
@@ -382,6 +382,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     )
 
 
+@own_names("text_key", "stays")
 def one_of_each(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, that of the smallest doc_id.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.llm.columns import add_columns, drawn
+from tillflow.llm.columns import add_columns, drawn, own_names
 from tillflow.llm.span_tagger import SpanTagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -210,6 +210,7 @@ def find_personal_data(docs: DataFrame, max_texts: int = 4_000) -> DataFrame:
     return add_columns(docs, ["text"], [T.StructField(name, T.ArrayType(span)) for name in ("base", "spans")], prepare)
 
 
+@own_names("base", "spans")
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span in ``text`` replaced by its kind in brackets, such as ``[email]``."""
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.llm.columns import add_columns, drawn, slices, stored
+from tillflow.llm.columns import add_columns, drawn, own_names, slices, stored
 
 NEIGHBOURS = 15
 BLOCK = 64
@@ -245,6 +245,7 @@ def labelled_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     return docs.select("doc_id", "text").join(known, "doc_id")
 
 
+@own_names("text_key")
 def without_toxic(spark: SparkSession, docs: DataFrame, labelled: DataFrame, least: float = 0.3) -> DataFrame:
     """``docs`` without the texts that score ``least`` or more; all other rows stay as they are."""
     key = F.md5(F.coalesce("text", F.lit("")))
