@@ -234,6 +234,13 @@ def test_topic_ingest_restart_keeps_each_record_once(spark, tmp_path):
     assert run() == [0, 1, 2]
 
 
+def test_documents_are_shown_whole(spark, small_dir, capsys):
+    documents = streams.echo_documents(spark, small_dir)
+    streams.preview_documents(documents.orderBy("invoice_number"), 3)
+    shown = capsys.readouterr().out
+    assert all(row.document in shown for row in documents.orderBy("invoice_number").head(3))
+
+
 def test_keyed_records_key_on_the_key_columns(spark):
     import json
 
