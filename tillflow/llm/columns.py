@@ -21,6 +21,8 @@ def slices(batches: Iterable[pa.RecordBatch], most: int = BATCH_BYTES) -> Iterat
         step = max(1, int(batch.num_rows * most / max(batch.nbytes, 1)))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+    # The worker goes on to other tasks, which need the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def own_names(*names: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
