@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tillflow.llm import vector_blocks
 from tillflow.llm.exact_top_k import exact_top_k, search_block
 from tillflow.llm.multi_index import nearest_neighbours
 
@@ -64,3 +65,14 @@ def test_large_whole_numbers_stay_exact():
     rows = np.array([[2.0**30, 1.0], [2.0**30, 2.0], [0.0, 5.0]])
     _, ids, scores = search_block(rows[:1], np.array([9]), rows, np.arange(3), 2)
     assert (ids.tolist(), scores.tolist()) == ([1, 0], [2**60 + 2, 2**60 + 1])
+
+
+def test_queries_are_not_broadcast_to_the_blocks(spark, vectors, monkeypatch):
+    """Queries are copied to every block, so together they can be far larger than they look to the planner."""
+    monkeypatch.setattr(vector_blocks, "VECTOR_ROWS", 100)
+    made, table = vectors
+    found = exact_top_k(spark, table, every=50, k=5)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {at: [i for i, _ in own] for at, own in by_query(found.collect()).items()} == {
+        at: best(np.floor(256 * made), at, 5)[0] for at in range(0, 1_500, 50)
+    }

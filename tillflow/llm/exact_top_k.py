@@ -68,8 +68,6 @@ def exact_top_k(spark: SparkSession, table: DataFrame, every: int, k: int = 5, s
     vectors = usable(table).select("vec_id", whole.alias("vector"))
 
     def search(asked: dict, rows: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        query_ids, ids = (np.frombuffer(own["vec_id"], np.int64) for own in (asked, rows))
-        queries, held = (np.frombuffer(own["vector"]).reshape(n, -1) for own, n in ((asked, len(query_ids)), (rows, len(ids))))
-        return search_block(queries, query_ids, held, ids, k)
+        return search_block(asked["vector"], asked["vec_id"], rows["vector"], rows["vec_id"], k)
 
     return best_of_all(spark, query_rows(vectors, every), vectors, search, k, "long")

@@ -125,9 +125,7 @@ def nearest_neighbours(
     queries = add_columns(query_rows(vectors, every), ["vector"], visits, with_visits)
 
     def search(asked: dict, rows: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        query_ids, ids = (np.frombuffer(own["vec_id"], np.int64) for own in (asked, rows))
-        own, held = (np.frombuffer(x["vector"]).reshape(n, -1) for x, n in ((asked, len(query_ids)), (rows, len(ids))))
-        visited = np.frombuffer(asked["visited"], np.int8).reshape(len(query_ids), -1).astype(bool)
-        return search_cells(own, query_ids, visited, held, ids, np.frombuffer(rows["cell"], np.int64), k)
+        visited = asked["visited"].astype(bool)
+        return search_cells(asked["vector"], asked["vec_id"], visited, rows["vector"], rows["vec_id"], rows["cell"], k)
 
     return best_of_all(spark, queries, indexed, search, k, "double")

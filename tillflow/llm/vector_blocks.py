@@ -1,8 +1,8 @@
 """A query set against all vectors, block by block.
 
-Vectors are packed into blocks of bounded size; every block of queries meets
-every block of vectors in a task of its own, which returns the best few of each
-query, and these are merged.
+Vectors are dealt into blocks of bounded size. The task of a block holds its vectors,
+lets all queries pass by, a few at a time, and returns the best few of each query;
+these are merged. Vectors are shuffled once, queries once for each block.
 """
 
 from __future__ import annotations
@@ -11,13 +11,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.columns import stored
-
-VECTOR_ROWS, QUERY_ROWS = 8_192, 1_024
+VECTOR_ROWS, LEAST_ROWS, QUERY_ROWS = 65_536, 8_192, 128
 
 
 def usable(table: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -38,29 +35,16 @@ def query_rows(vectors: DataFrame, every: int) -> DataFrame:
     return vectors.where(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
-def packed(rows: DataFrame, most: int, name: str) -> DataFrame:
-    """Blocks of about ``most`` rows: block, and each column of ``rows`` as one value of raw numbers."""
-    names = rows.columns
-    schema = f"{name} long, " + ", ".join(f"{column} binary" for column in names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if sum(batch.num_rows for batch in held):
-            whole = pa.Table.from_batches(held).combine_chunks()
-            values = []
-            for column in names:
-                own = whole[column].combine_chunks()
-                own = own.flatten() if pa.types.is_list(own.type) else own
-                values.append(pa.array([own.to_numpy(zero_copy_only=False).tobytes()], pa.binary()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId()], pa.int64()), *values], names=[name, *names]
-            )
-
-    return rows.repartition(1 + rows.count() // most).mapInArrow(run, schema)
+def numbers(batches: list[pa.RecordBatch], names: list[str]) -> dict[str, np.ndarray]:
+    """The named columns as arrays, one row per record; columns of lists have a second dimension."""
+    whole = pa.Table.from_batches(batches).combine_chunks()
+    found = {}
+    for name in names:
+        column = whole[name].combine_chunks()
+        listed = pa.types.is_list(column.type)
+        values = (column.flatten() if listed else column).to_numpy(zero_copy_only=False)
+        found[name] = values.reshape(len(column), -1) if listed else values
+    return found
 
 
 def best_of_all(
@@ -73,22 +57,30 @@ def best_of_all(
 ) -> DataFrame:
     """query_id, rank, vec_id, score of the ``k`` best of each query; ties go to the smaller vec_id.
 
-    ``search`` gets the raw bytes of a block of queries and of a block of vectors
-    by column, and returns query ids, vector ids and scores.
+    ``search`` gets the columns of some queries and of a block of vectors, and
+    returns query ids, vector ids and scores.
     """
-    rows = stored(spark, packed(vectors, VECTOR_ROWS, "block"), "vector-blocks")
-    asked = stored(spark, packed(queries, QUERY_ROWS, "part"), "query-blocks")
-    last = rows.agg(F.max("block")).first()[0]
-    own, names = [f"q_{name}" for name in queries.columns], vectors.columns
-    asked = asked.toDF("part", *own).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last or 0))))
-    schema = f"query_id long, vec_id long, score {score}"
-
-    def run(pair: pa.Table) -> pa.Table:
-        row = pair.to_pylist()[0]
-        found = search({name[2:]: row[name] for name in own}, {name: row[name] for name in names})
-        return pa.table([pa.array(column) for column in found], names=["query_id", "vec_id", "score"])
-
-    found = rows.join(asked, "block").groupBy("block", "part").applyInArrow(run, schema)
+    total = vectors.count()
+    # Small tables are dealt to all cores, large ones into blocks of a fixed size.
+    blocks = max(-(-total // VECTOR_ROWS), min(spark.sparkContext.defaultParallelism, -(-total // LEAST_ROWS)), 1)
+    own, names = queries.columns, vectors.columns
+    rows = vectors.withColumns({"block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"), "asked": F.lit(False)})
+    asked = queries.withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "asked": F.lit(True)})
+    dealt = rows.unionByName(asked, allowMissingColumns=True).repartitionById(blocks, F.col("block"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, held = [], None
+        for batch in batches:
+            start = batch.num_rows - batch["asked"].true_count  # the block's vectors come before the queries
+            if start:
+                read.append(batch.slice(0, start))
+            if start < batch.num_rows and read:
+                held, read = numbers(read, names), []
+            for at in range(start, batch.num_rows if held else start, QUERY_ROWS):
+                found = search(numbers([batch.slice(at, min(QUERY_ROWS, batch.num_rows - at))], own), held)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], names=["query_id", "vec_id", "score"])
+
+    found = dealt.sortWithinPartitions("asked").mapInArrow(run, f"query_id long, vec_id long, score {score}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
