@@ -249,3 +249,22 @@ def test_keyed_records_key_on_the_key_columns(spark):
     rows = spark.createDataFrame([("s", None, 3)], "store_id string, terminal_point string, n int")
     r = keyed_records(rows, ["store_id", "terminal_point"]).first()
     assert json.loads(r.key) == {"store_id": "s"} and json.loads(r.value) == {"store_id": "s", "n": 3}
+
+
+def test_wide_baskets_are_joined_without_sorting_them(spark, small_dir, tmp_path, monkeypatch):
+    from tillflow.streaming import pairs
+
+    plans = []
+
+    def noted(df, path, *rest, **options):
+        if path.endswith("/table"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_batch(df, path, *rest, **options)
+
+    monkeypatch.setattr(pairs, "write_batch", noted)
+    monkeypatch.setattr(pairs, "HASHED_PAYMENTS", 10)
+    sides = [spark.readStream.schema(spark.read.parquet(f"{small_dir}/{name}.parquet").schema).option("pathGlobFilter", f"{name}.parquet").parquet(small_dir)
+             for name in ("pos_baskets", "pos_payments")]
+    path, schema = pairs.stage_pairs(*sides, pairs.RULES["within_7_days"], str(tmp_path))
+    assert plans and all("ShuffledHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
+    same(read_batches(spark, path, schema).drop("sale_ts"), sales.completed_sales(spark, small_dir).drop("sale_ts"))

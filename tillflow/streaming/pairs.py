@@ -21,6 +21,9 @@ from tillflow.operators import joins
 from tillflow.streaming.runner import read_batches, run_available, write_batch
 
 
+HASHED_PAYMENTS = 1_000_000  # in one partition, about 300 MB
+
+
 @dataclass(frozen=True)
 class PairRule:
     """How baskets join to payments, and how far a payment's time can lie from the basket's.
@@ -54,6 +57,18 @@ def _near(rows: DataFrame, time: str, new: DataFrame, new_time: str, before: str
     return rows
 
 
+def _hashed(baskets: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides, to be joined by a hash table of the payments in each partition.
+
+    Baskets with their lines are wide, and sorting them would spill them to disk. There are
+    enough partitions for the payments of each to fit in memory.
+    """
+    parts = payments.count() // HASHED_PAYMENTS
+    if parts > int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        baskets, payments = (side.repartition(parts, "invoice_number") for side in (baskets, payments))
+    return baskets, payments.hint("shuffle_hash")
+
+
 def stage_pairs(baskets: DataFrame, payments: DataFrame, rule: PairRule, out: str) -> tuple[str, object]:
     """Join two streams into batches under ``<out>/table``; returns the folder and its schema.
 
@@ -64,6 +79,7 @@ def stage_pairs(baskets: DataFrame, payments: DataFrame, rule: PairRule, out: st
     schemas = {"basket": baskets.schema, "payment": payments.schema}
 
     def joined(basket_rows: DataFrame, payment_rows: DataFrame) -> DataFrame:
+        basket_rows, payment_rows = _hashed(basket_rows, payment_rows)
         return rule.join(basket_rows, payment_rows).withColumn("sale_ts", event_time("sale_timestamp_epoc"))
 
     def side(stream: DataFrame, kind: str) -> DataFrame:

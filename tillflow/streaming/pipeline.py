@@ -23,6 +23,7 @@ from tillflow.streaming.runner import (
     LateRows,
     batch_folder_sink,
     committed_attempts,
+    read_batches,
     run_available,
     write_batch,
 )
@@ -75,11 +76,9 @@ def run_upsert_rollup(
     spark, table = rollup.sparkSession, f"{out}/table"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         write_batch(batch, table, batch_id)
         if also:
-            also(batch, batch_id)
-        batch.unpersist()
+            also(read_batches(spark, table, rollup.schema, chosen=lambda b: b == batch_id), batch_id)
 
     def current() -> DataFrame:
         return current_rows(read_changes(spark, table, rollup.schema), keys).select(*rollup.columns)
