@@ -22,6 +22,7 @@ from tillflow.streaming.runner import read_batches, run_available, write_batch
 
 
 HASHED_PAYMENTS = 1_000_000  # in one partition, about 300 MB
+PACKED = {"compression": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def stage_pairs(baskets: DataFrame, payments: DataFrame, rule: PairRule, out: st
             return read_batches(batch.sparkSession, f"{out}/{kind}", schemas[kind], chosen=chosen)
 
         for kind in schemas:
-            write_batch(batch.where(F.col(kind).isNotNull()).select(f"{kind}.*"), f"{out}/{kind}", batch_id)
+            write_batch(batch.where(F.col(kind).isNotNull()).select(f"{kind}.*"), f"{out}/{kind}", batch_id, options=PACKED)
         new_baskets, new_payments = (stored(kind, lambda b: b == batch_id) for kind in schemas)
         near_payments = _near(
             stored("payment", lambda b: b <= batch_id), rule.payment_time, new_baskets, rule.basket_time, rule.before, rule.after
@@ -102,7 +103,7 @@ def stage_pairs(baskets: DataFrame, payments: DataFrame, rule: PairRule, out: st
         pairs = joined(new_baskets, stored("payment", lambda b: False) if near_payments is None else near_payments)
         if batch_id and earlier is not None:
             pairs = pairs.unionByName(joined(earlier, new_payments))
-        write_batch(pairs, path, batch_id)
+        write_batch(pairs, path, batch_id, options=PACKED)
 
     run_available(side(baskets, "basket").unionByName(side(payments, "payment")), f"{out}/checkpoint", sink)
     empty = {kind: spark.createDataFrame([], schema) for kind, schema in schemas.items()}
