@@ -3,19 +3,15 @@
 Tills that work offline upload baskets late, and baskets are sent again with other
 content. An invoice counts once, by its latest record, so each record is a change: it
 adds its sale to an hour and takes back what the record before it had added. The last
-record of each invoice is the only state. An hour's first figures are the sum of the
+record of each invoice is the only state, kept in a table of its own. An hour's first figures are the sum of the
 changes before its close, its final figures the sum of all, and neither depends on how
 the input falls into batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillflow.functions.epochs import epoch_long, millis_to_timestamp
 from tillflow.functions.money import cents
@@ -25,46 +21,57 @@ from tillflow.streaming.runner import AFTER_STREAM, BATCH_COLUMN, Run, read_batc
 HOUR_MS = 3_600_000
 KEYS = ["store_id", "window_start"]
 CHANGE = "store_id string, hour long, known long, sales long, cents long"
-LATEST = "known long, store_id string, hour long, cents long"
+RECORD = "invoice_number string, known long, sale struct<store_id: string, hour: long, cents: long>"
 FIGURES = (
     "store_id string, window_start timestamp, first_sales long, first_total decimal(38,2), "
     "final_sales long, final_total decimal(38,2)"
 )
 
 
-def sale_changes(uploads: DataFrame) -> DataFrame:
-    """What each basket record adds to the hour of its sale, and takes back.
+def sale_records(uploads: DataFrame) -> DataFrame:
+    """When each basket record was known, and the store, hour and amount of its sale.
 
     ``known`` is the record's time in microseconds, ``hour`` the start of the hour in
-    milliseconds. Records without an invoice or sale time are left out. A topic keeps
-    the records of an invoice in order; one that comes after a later one changes nothing.
+    milliseconds. Records without an invoice or sale time are left out.
     """
     ms = epoch_long("sale_timestamp_epoc")
-    rows = uploads.select(
-        "invoice_number",
-        F.unix_micros("record_ts").alias("known"),
+    sale = F.struct(
         F.col("store.id").alias("store_id"),
         F.try_subtract(ms, F.pmod(ms, F.lit(HOUR_MS))).alias("hour"),
         (cents(F.col("total")) * 100).cast("long").alias("cents"),
-    ).where("invoice_number is not null and known is not null and hour is not null")
-
-    def change(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest = state.get if state.exists else None
-        changes = []
-        rows = (row for frame in frames for row in frame[["known", "store_id", "hour", "cents"]].itertuples(index=False, name=None))
-        for row in sorted(rows, key=lambda row: row[0]):
-            if latest and row[0] <= latest[0]:
-                continue
-            if latest is None or row[1:] != tuple(latest[1:]):
-                changes.append((row[1], row[2], row[0], 1, row[3]))
-                if latest:
-                    changes.append((latest[1], latest[2], row[0], -1, -latest[3]))
-            latest = row
-        state.update(tuple(latest))
-        if changes:
-            yield pd.DataFrame(changes, columns=["store_id", "hour", "known", "sales", "cents"])
-
-    return rows.groupBy("invoice_number").applyInPandasWithState(change, CHANGE, LATEST, "append", GroupStateTimeout.NoTimeout)
+    )
+    rows = uploads.select("invoice_number", F.unix_micros("record_ts").alias("known"), sale.alias("sale"))
+    return rows.where("invoice_number is not null and known is not null and sale.hour is not null")
+
+
+def in_turn(records: DataFrame, latest: DataFrame) -> DataFrame:
+    """New records of each invoice with the sale ``before`` them, which is null for the first.
+
+    ``latest`` holds the last record of earlier batches. Records that are not later than
+    that one are left out, and so are copies.
+    """
+    rows = records.withColumn("new", F.lit(True)).unionByName(latest.withColumn("new", F.lit(False)))
+    first = F.min(F.struct("new", "sale"))
+    rows = rows.repartition("invoice_number").groupBy("invoice_number", "known").agg(first.alias("first"))
+    rows = rows.select("invoice_number", "known", "first.*")
+    invoice = Window.partitionBy("invoice_number")
+    held = F.max(F.when(~F.col("new"), F.col("known"))).over(invoice)
+    rows = rows.withColumn("held", held).where("held is null or known >= held").drop("held")
+    return rows.withColumn("before", F.lag("sale").over(invoice.orderBy("known"))).where("new").drop("new")
+
+
+def sale_changes(turns: DataFrame) -> DataFrame:
+    """What each record adds to the hour of its sale, and takes back from that of the record before."""
+
+    def change(sale: str, sign: int) -> Column:
+        return F.struct(
+            F.col(f"{sale}.store_id").alias("store_id"), F.col(f"{sale}.hour").alias("hour"), F.col("known"),
+            F.lit(sign).cast("long").alias("sales"), (F.col(f"{sale}.cents") * sign).alias("cents"),
+        )
+
+    both = F.array(change("sale", 1), F.when(F.col("before").isNotNull(), change("before", -1)))
+    changed = turns.where(~F.col("sale").eqNullSafe(F.col("before")))
+    return changed.select(F.inline(F.filter(both, lambda own: own.isNotNull())))
 
 
 def closing_time(delay: str) -> Column:
@@ -79,7 +86,7 @@ def restated_hours(uploads: DataFrame, run: Run, out: str, delay: str = "0 secon
     closes, and again each time they are corrected.
     """
     spark, table = uploads.sparkSession, f"{out}/table"
-    schema = spark.createDataFrame([], FIGURES).schema
+    schema, record = (spark.createDataFrame([], columns).schema for columns in (FIGURES, RECORD))
 
     def figures(before: int) -> DataFrame:
         numbered = read_changes(spark, table, schema)
@@ -93,8 +100,14 @@ def restated_hours(uploads: DataFrame, run: Run, out: str, delay: str = "0 secon
         write_batch(keyed_records(rows, KEYS, "window_start"), f"{out}/topic", batch_id)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/changes", batch_id)
-        changes = read_batches(spark, f"{out}/changes", batch.schema, chosen=lambda b: b == batch_id)
+        write_batch(batch, f"{out}/records", batch_id)
+        records = read_batches(spark, f"{out}/records", record, chosen=lambda b: b == batch_id)
+        held = current_rows(read_changes(spark, f"{out}/latest", record).where(F.col(BATCH_COLUMN) < batch_id), ["invoice_number"])
+        turns = in_turn(records, held.join(records, "invoice_number", "left_semi"))
+        write_batch(sale_changes(turns), f"{out}/changes", batch_id)
+        last = turns.groupBy("invoice_number").agg(F.max("known").alias("known"), F.max_by("sale", "known").alias("sale"))
+        write_batch(last, f"{out}/latest", batch_id)
+        changes = read_batches(spark, f"{out}/changes", CHANGE, chosen=lambda b: b == batch_id)
         changes = changes.withColumn("window_start", millis_to_timestamp(F.col("hour")))
         early = F.timestamp_micros("known") < closing_time(delay)
         added = changes.groupBy(*KEYS).agg(
@@ -121,8 +134,9 @@ def restated_hours(uploads: DataFrame, run: Run, out: str, delay: str = "0 secon
         due = figures(batch_id + 1).where((closes > until) & (closes <= now))
         publish(due.unionByName(changed.where(closes <= until).select(*schema.names)), batch_id)
 
-    run_available(sale_changes(uploads), f"{out}/checkpoint", sink)
+    run_available(sale_records(uploads), f"{out}/checkpoint", sink)
     compact(spark, table, schema, KEYS)
+    compact(spark, f"{out}/latest", record, ["invoice_number"])
     found = figures(AFTER_STREAM).where("first_sales > 0 or final_sales > 0")
     if run.last:
         done = max(read_batches(spark, f"{out}/clock", "known long").agg(F.max("known")).first()[0] or 0, 0)
