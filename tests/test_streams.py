@@ -268,3 +268,35 @@ def test_wide_baskets_are_joined_without_sorting_them(spark, small_dir, tmp_path
     path, schema = pairs.stage_pairs(*sides, pairs.RULES["within_7_days"], str(tmp_path))
     assert plans and all("ShuffledHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
     same(read_batches(spark, path, schema).drop("sale_ts"), sales.completed_sales(spark, small_dir).drop("sale_ts"))
+
+
+def test_routed_documents_are_stored_compressed(spark, tmp_path):
+    rows = spark.range(5)
+    write_batch(rows, str(tmp_path / "from"), 0)
+    streams.copy_batches(streams.NEW, str(tmp_path / "from"), rows, str(tmp_path / "to"), "json")
+    held = read_batches(spark, str(tmp_path / "to"), rows.schema, "json")
+    assert all(file.endswith(".json.gz") for file in held.inputFiles())
+    same(held, rows)
+
+
+def test_store_hours_need_no_state_per_invoice_in_the_stream(spark, tmp_path):
+    """Made-up uploads: copies, an amended sale, one moved to another hour, and one that comes after a later record."""
+    from tillflow.streaming.restatements import restated_hours
+
+    def upload(invoice, hours, total, known):
+        row = list(basket(invoice, T1 + dt.timedelta(hours=hours)))
+        row[9], row[10] = total, T1 + dt.timedelta(minutes=known)
+        return tuple(row)
+
+    src, out = str(tmp_path / "uploads"), str(tmp_path / "out")
+    parts = [
+        [upload("a", 0, 1.0, 5), upload("a", 0, 1.0, 5), upload("a", 0, 3.0, 70), upload("b", 0, 5.0, 10)],
+        [upload("b", 1, 5.0, 80), upload("a", 0, 9.0, 60), upload("c", 0, 7.0, 200), upload(None, 0, 1.0, 5)],
+    ]
+    for part in parts:
+        spark.createDataFrame(part, BASKET_RECORD).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(BASKET_RECORD).parquet(src)
+        found = restated_hours(stream, streams.Run(out), out)
+    rows = {(row.window_start - T1).seconds // 3600: tuple(row)[2:] for row in found.collect()}
+    assert rows == {0: (2, 6.0, 2, 10.0), 1: (1, 5.0, 1, 5.0)}
+    assert not os.path.exists(f"{out}/checkpoint/state")

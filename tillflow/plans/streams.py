@@ -45,6 +45,9 @@ COMPLETED_SALE_SCHEMA_ID = 44
 STORE_COUNT_SCHEMA_ID = 45
 TERMINAL_KEYS = ["store_id", "terminal_point", "window_start", "window_end"]
 
+# Documents repeat their field names, so they take about a tenth of the space.
+PACKED_DOCUMENTS = {"compression": "gzip"}
+
 _STAGES: dict[tuple, str] = {}
 
 
@@ -173,7 +176,7 @@ def copy_batches(run: Run, source: str, rows: DataFrame, target: str, fmt: str =
     """Copy the committed batches of a folder to a topic or collection as they come, each once."""
     run_available(
         run.read(rows.sparkSession, rows.schema, source), f"{target}-checkpoint",
-        lambda batch, batch_id: write_batch(form(batch), target, batch_id, fmt=fmt),
+        lambda batch, batch_id: write_batch(form(batch), target, batch_id, fmt, PACKED_DOCUMENTS if fmt == "json" else None),
     )
 
 
@@ -297,7 +300,10 @@ def route_topics_to_collections(spark: SparkSession, tables_dir: str, run: Run =
     for name, (topic, kind) in TOPIC_ROUTES.items():
         records = tables.stream_table(spark, tables_dir, "wire_records", run.max_files).where(F.col("topic") == topic)
         decoded = decode_topic(records, kind).where("reason IS NULL").drop("reason", "topic")
-        run_available(decoded, f"{out}/{name}-checkpoint", batch_folder_sink(f"{out}/{name}", "json"))
+        run_available(
+            decoded, f"{out}/{name}-checkpoint",
+            lambda batch, batch_id, to=f"{out}/{name}": write_batch(batch, to, batch_id, "json", PACKED_DOCUMENTS),
+        )
     path, schema = staged_sales(spark, tables_dir, "within_7_days", run)
     copy_batches(run, path, read_batches(spark, path, schema), f"{out}/pb_salescompleted", "json")
     for name, rollup in ROLLUP_ROUTES.items():
