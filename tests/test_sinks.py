@@ -43,3 +43,18 @@ def test_collection_batches_store_the_last_partial_batch(spark, tmp_path):
     files = [p for p in (tmp_path / "c").iterdir() if p.name.startswith("part-")]
     assert len(files) == 2
     assert read_collection(spark, str(tmp_path / "c"), BASKET).count() == 7
+
+
+def test_batches_for_several_sinks_are_not_held_in_memory(spark, tmp_path):
+    """Rows in memory are many times larger than in files, so a task would read too much of them."""
+    from pyspark.sql import functions as F
+
+    seen = []
+
+    def sink(rows, batch_id):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        seen.append(("InMemoryTableScan" in plan, sorted(row.drawn for row in rows.collect())))
+
+    fan_out(baskets(spark, 7).withColumn("drawn", F.rand()), {"topic": sink, "file": sink}, ["topic", "file"])
+    assert [held for held, _ in seen] == [False, False]
+    assert len(seen[0][1]) == 7 and seen[0][1] == seen[1][1]
