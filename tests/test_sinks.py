@@ -9,6 +9,7 @@ from tillflow.plans.files import basket_writers, sink_counts
 from tillflow.schemas import BASKET_RECORD
 from tillflow.sinks.collections import read_collection, write_collection
 from tillflow.sinks.fanout import fan_out
+from tillflow.streaming.runner import write_batch
 from tillflow.schemas import BASKET
 
 
@@ -58,3 +59,17 @@ def test_batches_for_several_sinks_are_not_held_in_memory(spark, tmp_path):
     fan_out(baskets(spark, 7).withColumn("drawn", F.rand()), {"topic": sink, "file": sink}, ["topic", "file"])
     assert [held for held, _ in seen] == [False, False]
     assert len(seen[0][1]) == 7 and seen[0][1] == seen[1][1]
+
+
+def test_transcoded_batches_are_not_held_in_memory(spark, small_dir, monkeypatch):
+    from tillflow.plans import avro_topics
+
+    plans = []
+
+    def noted(df, path, *rest, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_batch(df, path, *rest, **options)
+
+    monkeypatch.setattr(avro_topics, "write_batch", noted)
+    assert avro_topics.transcode_baskets_avro(spark, small_dir).count() == spark.read.parquet(f"{small_dir}/pos_baskets.parquet").count()
+    assert len(plans) == 2 and not any("InMemoryTableScan" in plan for plan in plans)

@@ -45,10 +45,9 @@ def _transcode(
     register_schema(spark, f"{out}/registry", schema_id, avro_schema(stream.schema, name))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(encode_avro(batch, schema_id), f"{out}/topic", batch_id)
         write_batch(batch, f"{out}/rows", batch_id)
-        batch.unpersist()
+        rows = read_batches(batch.sparkSession, f"{out}/rows", stream.schema, chosen=lambda b: b == batch_id)
+        write_batch(encode_avro(rows, schema_id), f"{out}/topic", batch_id)
 
     run_available(stream, f"{out}/checkpoint", sink)
     return read_batches(spark, f"{out}/rows", stream.schema)
