@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -98,3 +99,15 @@ def test_short_texts_that_are_just_similar_enough_are_linked(spark):
     nodes = near_duplicates.signatures(docs, 1).withColumnRenamed("doc_id", "node")
     pairs = spark.range(0, 60, 2).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert near_duplicates.likely_pairs(pairs, nodes, 80).count() == 30
+
+
+def test_words_of_earlier_texts_take_no_memory():
+    sets = ShingleSets(5)
+    tracemalloc.start()
+    try:
+        for text in range(20):
+            sets.of(" ".join(f"w{text}-{i}" for i in range(5_000)))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 1_000_000

@@ -40,24 +40,20 @@ SLOTS = 4096
 
 
 class ShingleSets:
-    """Sorted 64-bit numbers of a text's distinct word shingles."""
+    """Sorted 64-bit numbers of a text's distinct word shingles.
 
-    def __init__(self, words: int, limit: int = 1_000_000):
-        self.words, self.limit, self.known = words, limit, {}
+    Hashing a word again takes less time than looking it up, and no memory.
+    """
 
-    def _learn(self, word: bytes) -> int:
-        number = self.known[word] = xxh3_64_intdigest(word)
-        return number
+    def __init__(self, words: int):
+        self.words = words
 
     def of(self, text: str | None) -> np.ndarray:
         """Words end at ASCII white space; A-Z count as a-z; a shorter text is one shingle."""
         words = (text or "").encode().lower().split()
         if not words:
             return np.empty(0, np.uint64)
-        if len(self.known) > self.limit:
-            self.known.clear()
-        find, learn = self.known.get, self._learn
-        numbers = np.array([learn(w) if (n := find(w)) is None else n for w in words], np.uint64)
+        numbers = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         width = min(self.words, len(words))
         mixed = np.full(len(numbers) - width + 1, width, np.uint64)
         for at in range(width):
