@@ -44,3 +44,9 @@ def test_sequences_are_gapless_and_hold_every_token(spark, docs, vocabulary):
 
 def test_empty_table_has_no_sequences(spark, docs, vocabulary):
     assert packing.pack(spark, docs.limit(0), vocabulary("word_bpe_49k.json")).count() == 0
+
+
+def test_ids_stay_in_spark_while_pieces_are_placed(spark, docs, vocabulary, capsys):
+    packing.pack(spark, docs, vocabulary("word_bpe_49k.json")).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillflow.session import work_dir
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

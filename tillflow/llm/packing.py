@@ -129,21 +129,18 @@ def pack(
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranks = by_task.select("task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     ranked = pieces.join(ranks, ["task", "length"]).withColumn("rank", F.col("before") + F.col("place"))
-    kept = ["doc_id", "piece", "start", "length", "ids"]
-    schema = T.StructType(
-        [*pieces.select(*kept).schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
-    )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            length, rank = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("length", "rank"))
-            sequence, offset = np.empty(len(rank), np.int64), np.empty(len(rank), np.int64)
-            for own in np.unique(length):
-                here, rows = length == own, places[int(own)]
-                first, start, copies, shift = rows[np.searchsorted(rows[:, 0], rank[here], "right") - 1].T
-                inside = rank[here] - first
-                sequence[here], offset[here] = start + inside // copies, shift + inside % copies * own
-            arrays = [*[batch.column(name) for name in kept], pa.array(sequence), pa.array(offset)]
-            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
-
-    return ranked.select(*kept, "rank").mapInArrow(place, schema)
+    # Only lengths and ranks leave Spark to be placed; ids are by far the largest column.
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        sequence, offset = np.empty(len(rank), np.int64), np.empty(len(rank), np.int64)
+        for own in np.unique(length):
+            here, rows = length == own, places[int(own)]
+            first, start, copies, shift = rows[np.searchsorted(rows[:, 0], rank[here], "right") - 1].T
+            inside = rank[here] - first
+            sequence[here], offset[here] = start + inside // copies, shift + inside % copies * own
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
+
+    kept = ["doc_id", "piece", "start", "length", "ids"]
+    return ranked.select(*kept, place("length", "rank").alias("place")).select(*kept, "place.*")
