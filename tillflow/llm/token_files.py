@@ -55,7 +55,8 @@ class WaveletMatrix:
             packed = np.packbits(ones)
             planes.append(packed)
             counts.append(cls._running(packed))
-            left = np.concatenate([left[~ones], left[ones]])
+            # Taking by number is twice as fast as by mask where zeros and ones alternate.
+            left = np.concatenate([left.take(np.flatnonzero(~ones)), left.take(np.flatnonzero(ones))])
         return cls(len(ids), planes, counts)
 
     @staticmethod
@@ -180,7 +181,7 @@ def write_files(
 
         for batch in slices(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.append(encoder.ids(text or ""), end_id)
+                ids = np.append(encoder.ids(text or ""), np.int32(end_id))
                 doc_ids.append(doc_id)
                 found.append(ids)
                 held += len(ids)
@@ -226,5 +227,6 @@ def read_documents(files: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-    wanted = files.join(starts, ["part", "shard"]).select("first", "doc_ids", "sizes", "content")
+    # Sending the few starts to the files saves shuffling all their content.
+    wanted = files.join(F.broadcast(starts), ["part", "shard"]).select("first", "doc_ids", "sizes", "content")
     return wanted.mapInArrow(run, schema)
