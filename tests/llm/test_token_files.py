@@ -40,11 +40,10 @@ def test_files_give_back_the_corpus_in_document_order(spark, docs, vocabulary):
 
 def test_reading_does_not_shuffle_the_content_of_files(spark, docs, vocabulary, capsys):
     files = token_files.write_files(spark, docs, vocabulary("word_bpe_49k.json"), shard_tokens=100)
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
         token_files.read_documents(files).explain()
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
