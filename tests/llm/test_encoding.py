@@ -2,7 +2,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tillflow.llm import byte_bpe, lengths
-from tillflow.llm.encoding import SPLIT_PATTERN, piece_ids, read_ranks, read_tokenizer
+from tillflow.llm.encoding import SPLIT_PATTERN, PieceIds, piece_ids, read_ranks, read_tokenizer
 
 
 def word_lengths(docs, path):
@@ -33,6 +33,14 @@ def test_known_pieces_are_forgotten_without_harm(vocabulary):
     assert [known.ids(text).tolist() for text in texts] == expected
 
 
+def test_a_word_is_learnt_once_whatever_marks_follow(vocabulary):
+    known = PieceIds(piece_ids(read_tokenizer(vocabulary("word_bpe_49k.json"))).tokenizer, words=True)
+    for text in ("stone, stone. stone$$ élan!?", "stone's\x1cstone W\u030a,\xa0stone\u0301. <|endoftext|>", ""):
+        assert known.ids(text).tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
+        if "$$" in text:
+            assert set(known.known) == {"stone", "élan", ",", ".", "$$", "!?"}
+
+
 def test_split_characters_are_joined_again():
     data = "a😀é".encode()
     parts = [data[:3], data[3:6], data[6:]]

@@ -27,9 +27,11 @@ _SOLID, _BLANK = r"[\S\x1c-\x1f]", r"[^\S\x1c-\x1f]"
 _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _WORD = rf"{_LETTERS}++(?=[.,;:!?\s]|\Z)"
 # Every tokenizer here ends a token where letters meet a mark or white space.
-_BYTE_PIECES = re.compile(rf" ?{_WORD}| ?{_SOLID}+|{_BLANK}+(?!{_SOLID})|{_BLANK}+")
-_WORD_PIECES = re.compile(rf"{_WORD}|{_SOLID}+")
-_PLAIN = re.compile(rf" ?{_LETTERS}+|[.,;:!?]+")
+_BYTE_PIECES = re.compile(rf" ?{_WORD}| ?{_SOLID}+|{_BLANK}+(?!{_SOLID})|{_BLANK}+").findall
+_SOLID_RUNS = re.compile(rf"{_SOLID}+").findall
+_PLAIN = re.compile(rf" ?{_LETTERS}+|[.,;:!?]+").fullmatch
+# An apostrophe can begin a token that goes on with letters.
+_MARKED = re.compile(rf"({_LETTERS}+)([!-&(-/:-@\[-`{{-~]+)").fullmatch
 
 
 def byte_characters() -> list[str]:
@@ -39,63 +41,61 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
 
 
-class Codes(dict):
+class Known(dict):
     """A dictionary that asks for what it lacks."""
 
-    def __init__(self, learn: Callable[[str], int]):
+    def __init__(self, learn: Callable[[str], bytes]):
         super().__init__()
         self.learn = learn
 
-    def __missing__(self, piece: str) -> int:
+    def __missing__(self, piece: str) -> bytes:
         return self.learn(piece)
 
 
+def _word_pieces(text: str) -> list[str]:
+    """The runs of a text between white space."""
+    return _SOLID_RUNS(text) if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")) else text.split()
+
+
 class PieceIds:
     """Ids of text pieces; memory stays under ``limit`` pieces and one text's own.
 
     Pieces are held in two halves. When the newer is full it becomes the older, and
-    pieces that turn up again move over, so frequent ones stay known.
+    pieces that turn up again move over, so frequent ones stay known. The ids of a
+    piece are held as bytes, so those of a text are joined without a look at each.
     """
 
     def __init__(self, tokenizer: Tokenizer, words: bool, limit: int = 700_000):
         self.tokenizer, self.words, self.limit = tokenizer, words, limit
-        self.pieces = (_WORD_PIECES if words else _BYTE_PIECES).findall
+        self.pieces = _word_pieces if words else _BYTE_PIECES
         self.characters = dict(enumerate(byte_characters()))
-        self.known, self.flat, self.starts = Codes(self._learn), array("i"), array("q", [0])
-        self.turn()
-
-    def turn(self) -> None:
-        self.older = self.known, self.flat, self.starts
-        self.known = Codes(self._learn)
-        self.flat, self.starts = array("i"), array("q", [0])
-
-    def _learn(self, piece: str) -> int:
-        known, flat, starts = self.older
-        if (old := known.get(piece)) is not None:
-            self.flat.extend(flat[starts[old] : starts[old + 1]])
-        # The first test is the common case of the second.
-        elif piece.isascii() and piece.isalpha() or _PLAIN.fullmatch(piece):
-            letters = (piece.lower() if self.words else piece).encode().decode("latin-1")
-            self.flat.extend([t.id for t in self.tokenizer.model.tokenize(letters.translate(self.characters))])
-        else:
-            self.flat.extend(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        self.starts.append(len(self.flat))
-        code = self.known[piece] = len(self.known)
-        return code
+        self.known, self.older = Known(self._learn), {}
+
+    def _learn(self, piece: str) -> bytes:
+        # In both cases the first test is the common case of the second.
+        plain = piece.isascii() and piece.isalpha()
+        if self.words and not plain:
+            # A word and the marks after it are known apart, which saves keeping every such pair.
+            word = piece[:-1]
+            if word.isascii() and word.isalpha() and piece[-1] in ".,;:!?":
+                return self.known[word] + self.known[piece[-1]]
+            if marked := _MARKED(piece):
+                return self.known[marked[1]] + self.known[marked[2]]
+        if (ids := self.older.get(piece)) is None:
+            if plain or _PLAIN(piece):
+                letters = (piece.lower() if self.words else piece).encode().decode("latin-1")
+                found = [t.id for t in self.tokenizer.model.tokenize(letters.translate(self.characters))]
+            else:
+                found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            ids = array("i", found).tobytes()
+        self.known[piece] = ids
+        return ids
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of one whole text, int32."""
         if len(self.known) > self.limit // 2:
-            self.turn()
-        codes = list(map(self.known.__getitem__, self.pieces(text)))
-        if not codes:
-            return np.empty(0, np.int32)
-        starts = np.frombuffer(self.starts, np.int64)
-        codes = np.array(codes)
-        first, sizes = starts[codes], starts[codes + 1] - starts[codes]
-        ends = np.cumsum(sizes)
-        places = np.arange(ends[-1]) + np.repeat(first - ends + sizes, sizes)
-        return np.frombuffer(self.flat, np.int32)[places]
+            self.known, self.older = Known(self._learn), self.known
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.pieces(text))), np.int32)
 
 
 def read_tokenizer(path: str) -> str:
